@@ -29,4 +29,4 @@ def field(v: Column, name: str, dtype: str = "string") -> Column:
 
 def field_is_string(v: Column, name: str) -> Column:
     """True when field ``name`` holds a JSON string."""
-    return F.coalesce(F.schema_of_variant(F.variant_get(v, f"$.{name}")) == "STRING", F.lit(False))
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")) == "STRING", F.lit(False))

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 #: The ellipsis appended to cut previews.
 ELLIPSIS = "…"
 
+#: Characters Python's ``str.strip`` removes: ASCII controls \t \n \v \f \r, the
+#: separators \x1c-\x1f, NEL and every Unicode space separator.
+WHITE_SPACE = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+
 
 def like_pattern(term: str) -> str:
     """Turn a user's search phrase into a ``%term%`` LIKE pattern.
@@ -43,7 +47,7 @@ def strip_unicode(col: Column) -> Column:
 
     ``trim`` only removes ASCII spaces; tabs, newlines and no-break spaces stay.
     """
-    return F.regexp_replace(col, r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def title_case(col: Column) -> Column:
