@@ -26,8 +26,21 @@ PAYLOAD_FIELDS = (("item_id", "bigint"), ("seller_id", "string"), ("buyer_id", "
                   ("user_id", "string"), ("category", "string"))
 
 
+#: How long after the newest broker time a redelivered record may still arrive.
+REDELIVERY_WINDOW = "2 days"
+
+
 def one_per_record(records: DataFrame) -> DataFrame:
-    """A redelivered record repeats its ``record_id`` with identical content; keep one."""
+    """A redelivered record repeats its ``record_id`` with identical content; keep one.
+
+    On a stream the set of seen ids is bounded by a watermark on the broker
+    time: ids are remembered for ``REDELIVERY_WINDOW`` after the newest record,
+    far longer than records arrive late, so no record is lost as late.
+    """
+    if records.isStreaming:
+        return (records.withColumn("_event_time", F.col("ts").cast("timestamp"))
+                .withWatermark("_event_time", REDELIVERY_WINDOW)
+                .dropDuplicatesWithinWatermark(["record_id"]).drop("_event_time"))
     return records.dropDuplicates(["record_id"])
 
 
