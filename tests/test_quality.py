@@ -17,7 +17,9 @@ def _python_findings(rows: dict[str, list[dict]]) -> set[tuple]:
         if not table:
             continue
         first = list(table[0].keys())[0]
-        key = lambda r: None if r[first] is None else str(r[first])
+
+        def key(r, first=first):
+            return None if r[first] is None else str(r[first])
         uniques = [(first,)] + list(q.EXTRA_UNIQUE.get(name, ()))
         counts = {}
         for u in uniques:

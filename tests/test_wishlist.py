@@ -64,7 +64,9 @@ def test_expiring_matches_replay(spark, scale):
 
 
 def test_hand_written_cases(spark):
-    ts = lambda m: dt.datetime(2025, 3, 1, 12, m)
+    def ts(minute):
+        return dt.datetime(2025, 3, 1, 12, minute)
+
     items = spark.createDataFrame([(1, True, 0), (2, True, 1), (3, False, 5), (4, None, 2)],
                                   "item_id bigint, is_active boolean, saves_count int")
     saved = spark.createDataFrame([("u1", 2, 100, ts(0))], "user_id string, item_id bigint, save_id bigint, saved_at timestamp_ntz")
