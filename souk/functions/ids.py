@@ -21,24 +21,32 @@ def minute_bucket(ts: str = "ts") -> Column:
 
 
 def sequential_ids(df: DataFrame, order_by: list[Column], bucket: Column, start: Column | int,
-                   name: str = "id", rank_name: str | None = None) -> DataFrame:
+                   name: str = "id", rank_name: str | None = None, partition_by: list[str] | None = None,
+                   bucket_nulls_last: bool = False) -> DataFrame:
     """Add ``name = start + rank`` where rank counts rows 1, 2, ... in ``order_by``.
 
-    ``bucket`` must be non-decreasing along ``order_by``. ``start`` may be a
-    scalar column such as the current largest id of a table.
+    ``bucket`` must be non-decreasing along ``order_by`` (NULL buckets sort
+    first, or last with ``bucket_nulls_last``). With ``partition_by`` the
+    numbering restarts in every group, and a group holding a large share of
+    the rows is still numbered by many tasks, one per bucket. ``start`` may
+    be a scalar column such as the current largest id of a table.
     """
+    keys = list(partition_by or [])
     b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: small next to the data, so one ordered pass is cheap.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_bucket").asc_nulls_first())
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    out = (numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_bucket"]), "inner")
-           .drop(offsets["_bucket"]))
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    bucket_order = F.col("_bucket").asc_nulls_last() if bucket_nulls_last else F.col("_bucket").asc_nulls_first()
+    # One row per group and bucket: small next to the data, so one ordered pass is cheap.
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy(bucket_order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.col("_bucket").alias("_ob"),
+                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order_by)))
+    cond = numbered["_bucket"].eqNullSafe(offsets["_ob"])
+    for k in keys:
+        cond = cond & numbered[k].eqNullSafe(offsets[k])
+    out = numbered.join(offsets, cond, "inner").drop(*[offsets[k] for k in keys]).drop("_ob")
     rank = (F.col("_offset") + F.col("_rn")).cast("bigint")
+    start_col = start if isinstance(start, Column) else F.lit(start)
     out = out.withColumn(name, (F.coalesce(start_col.cast("bigint"), F.lit(0)) + rank).cast("bigint"))
     if rank_name:
         out = out.withColumn(rank_name, rank)

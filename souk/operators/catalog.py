@@ -80,8 +80,10 @@ def filter_listings(items: DataFrame, category: str | None = None, search: str |
                     min_price=None, max_price=None, condition: str | None = None,
                     city: str | None = None) -> DataFrame:
     """Active listings meeting every supplied filter; comparisons reach the Parquet scan."""
+    # A WHERE drops rows whose predicate is NULL, and keeping the conjuncts
+    # bare lets Spark push each comparison into the Parquet scan.
     pred = filter_predicate(category, search, min_price, max_price, condition, city)
-    return items.where(F.coalesce(pred, F.lit(False))).select(*FILTER_COLUMNS)
+    return items.where(pred).select(*FILTER_COLUMNS)
 
 
 def filter_by_location(items: DataFrame, city: str | None = None, state: str | None = None) -> DataFrame:
@@ -96,8 +98,7 @@ def filter_by_location(items: DataFrame, city: str | None = None, state: str | N
 
 def count_listings(items: DataFrame, **filters) -> DataFrame:
     """One row with the number of listings a search matches, before paging and without images."""
-    return items.where(F.coalesce(filter_predicate(**filters), F.lit(False))).agg(
-        F.count(F.lit(1)).alias("total"))
+    return items.where(filter_predicate(**filters)).agg(F.count(F.lit(1)).alias("total"))
 
 
 def thumbnails(images: DataFrame) -> DataFrame:
@@ -130,9 +131,11 @@ def _page_cards(matching: DataFrame, images: DataFrame, skip: int, limit: int) -
     """
     need = skip + limit
     top = matching.orderBy(F.col("created_at").desc_nulls_first(), F.col("item_id").asc()).limit(need)
-    if need <= BROADCAST_ROWS:
-        top = F.broadcast(top)
-    cards = _card_select(top.join(thumbnails(images), "item_id", "left"))
+    ids = top.select("item_id")
+    # Keep only the page's images before joining, so images are filtered where
+    # they are scanned instead of being shuffled or broadcast whole.
+    thumbs = thumbnails(images).join(F.broadcast(ids) if need <= BROADCAST_ROWS else ids, "item_id", "left_semi")
+    cards = _card_select(top.join(thumbs, "item_id", "left"))
     page = cards.orderBy(*card_order())
     if skip:
         page = page.offset(skip)
@@ -144,7 +147,7 @@ def browse_listings(items: DataFrame, images: DataFrame, skip: int = 0, limit: i
     """The search page: one page of cards of the matching listings, with their total count."""
     skip = max(0, int(skip))
     limit = max(0, min(int(limit), MAX_PAGE))
-    pred = F.coalesce(filter_predicate(**filters), F.lit(False))
+    pred = filter_predicate(**filters)
     cols = ["item_id", "title", "price", "category", "condition", "city", "state",
             "views_count", "saves_count", "created_at"]
     matching = items.where(pred).select(*cols)

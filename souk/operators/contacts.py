@@ -51,12 +51,20 @@ def split_by_active_item(requests: DataFrame, items: DataFrame) -> dict[str, Dat
             "rejected": r.join(live, "item_id", "left_anti")}
 
 
+def attempt_numbers(df: DataFrame, name: str = "attempt") -> DataFrame:
+    """Number rows per ``(buyer, item, UTC day)`` by ``(ts, seq)``.
+
+    Counted per minute and offset by the earlier minutes' counts, so a burst
+    of attempts by one buyer on one listing is still numbered in parallel.
+    """
+    return sequential_ids(df.withColumn("day", F.to_date("ts")), [F.col("ts"), F.col("seq")], minute_bucket("ts"), 0,
+                          name=name, partition_by=["buyer_id", "item_id", "day"]).withColumn(
+        name, F.col(name).cast("int"))
+
+
 def number_attempts(df: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Number attempts per ``(buyer, item, UTC day)`` by ``(ts, seq)`` and admit the first ``limit``."""
-    w = Window.partitionBy("buyer_id", "item_id", "day").orderBy("ts", "seq")
-    return (df.withColumn("day", F.to_date("ts"))
-            .withColumn("attempt", F.row_number().over(w).cast("int"))
-            .withColumn("admitted", F.col("attempt") <= F.lit(limit)))
+    return attempt_numbers(df).withColumn("admitted", F.col("attempt") <= F.lit(limit))
 
 
 def daily_contact_quota(requests: DataFrame, limit: int = DAILY_LIMIT, refund_failed_email: bool = False) -> DataFrame:
@@ -98,11 +106,7 @@ def contact_verdicts(requests: DataFrame, items: DataFrame, users: DataFrame,
     df = r.join(live, r["item_id"] == live["_iid"], "left")
     reason = validation_reason(F.col("subject"), F.col("message"))
     df = df.withColumn("_pre", F.coalesce(reason, F.when(F.col("_iid").isNull(), F.lit("item_unavailable"))))
-    w = Window.partitionBy("buyer_id", "item_id", "day").orderBy("ts", "seq")
-    eligible = (df.where(F.col("_pre").isNull())
-                .withColumn("day", F.to_date("ts"))
-                .withColumn("_attempt", F.row_number().over(w))
-                .select("seq", F.col("_attempt")))
+    eligible = attempt_numbers(df.where(F.col("_pre").isNull()), "_attempt").select("seq", "_attempt")
     out = df.join(eligible, "seq", "left")
     status = F.coalesce(F.col("_pre"), F.when(F.col("_attempt") > F.lit(limit), F.lit("quota_exceeded")),
                         F.lit("accepted"))

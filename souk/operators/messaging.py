@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.functions.ids import sequential_ids
 from souk.functions.text import conversation_id, iso_timestamp, preview
 
 #: Topic of message-sent events on the event bus, and the mapping of kinds to topics.
@@ -42,12 +43,23 @@ def with_conversation(messages: DataFrame) -> DataFrame:
 
 
 def conversation_history(messages: DataFrame, limit: int | None = None) -> DataFrame:
-    """Every conversation's messages, oldest first (NULL last), numbered from 1."""
-    w = Window.partitionBy("item_id", "user_a", "user_b").orderBy(
-        F.col("sent_at").asc_nulls_last(), F.col("message_id").asc())
-    df = with_conversation(messages).withColumn("position", F.row_number().over(w).cast("int"))
+    """Every conversation's messages, oldest first (NULL last), numbered from 1.
+
+    Positions are counted per hour of ``sent_at`` and offset by the earlier
+    hours' counts, so even a conversation holding a large share of all
+    messages is numbered by many tasks. With ``limit`` only the first
+    positions are kept, which Spark computes as a window group limit.
+    """
+    order = [F.col("sent_at").asc_nulls_last(), F.col("message_id").asc()]
+    conv = ["item_id", "user_a", "user_b"]
+    df = with_conversation(messages)
     if limit is not None:
-        df = df.where(F.col("position") <= F.lit(limit))
+        w = Window.partitionBy(*conv).orderBy(*order)
+        df = (df.withColumn("position", F.row_number().over(w).cast("int"))
+              .where(F.col("position") <= F.lit(limit)))
+    else:
+        df = sequential_ids(df, order, F.date_trunc("hour", "sent_at"), 0, name="position", partition_by=conv,
+                            bucket_nulls_last=True).withColumn("position", F.col("position").cast("int"))
     return df.select("item_id", "user_a", "user_b", "position", "message_id", "sender_id",
                      "receiver_id", "message_text", "sent_at", "is_read")
 

@@ -95,10 +95,19 @@ def apply_save_counts(items: DataFrame, transitions: DataFrame) -> DataFrame:
     gives the sum and the lowest running sum, and no step-by-step replay is
     needed.
     """
-    w = (Window.partitionBy("item_id").orderBy("ts", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per_item = (transitions.withColumn("_run", F.sum("delta").over(w))
-                .groupBy("item_id").agg(F.sum("delta").alias("_total"), F.min("_run").alias("_low")))
+    # Per (item, day): the day's sum and lowest running sum; then days in
+    # order give each day's offset. A popular listing is thus split by day
+    # instead of being summed row by row in one task.
+    day = F.to_date("ts")
+    w_day = (Window.partitionBy("item_id", "_day").orderBy("ts", "seq")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_day = (transitions.withColumn("_day", day).withColumn("_run", F.sum("delta").over(w_day))
+               .groupBy("item_id", "_day").agg(F.sum("delta").alias("_sum"), F.min("_run").alias("_low_in_day")))
+    w_items = (Window.partitionBy("item_id").orderBy(F.col("_day").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_item = (per_day.withColumn("_before", F.coalesce(F.sum("_sum").over(w_items), F.lit(0)))
+                .groupBy("item_id").agg(F.sum("_sum").alias("_total"),
+                                        F.min(F.col("_before") + F.col("_low_in_day")).alias("_low")))
     c0 = F.coalesce(F.col("saves_count"), F.lit(0))
     final = F.when(F.col("_total").isNull(), F.col("saves_count")).otherwise(
         F.col("_total") + F.greatest(c0, -F.col("_low")))

@@ -27,7 +27,8 @@ def test_upkeep_matches_replay(spark, scale):
     deleted = set(r["item_id"] for r in items) - set(got)
     assert out["item_images"].where(out["item_images"]["item_id"].isin(list(deleted) or [-1])).count() == 0
     nulled = {r["table_name"]: r for r in out["report"].collect()}["user_activity"]["rows_nulled"]
-    assert nulled == t.user_activity.where(t.user_activity["item_id"].isin(list(deleted) or [-1])).count()
+    activity = t.user_activity
+    assert nulled == activity.where(activity["item_id"].isin(list(deleted) or [-1])).count()
 
 
 def test_patch_listings_matches_replay_of_patches_only(spark):
