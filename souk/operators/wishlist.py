@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.ids import minute_bucket, sequential_ids
+from souk.functions.running import prior_extreme
 
 
 def _before(ts_a: Column, seq_a: Column, ts_b: Column, seq_b: Column) -> Column:
@@ -53,13 +54,12 @@ def wishlist_transitions(saved: DataFrame, events: DataFrame, items: DataFrame)
         "user_id", F.lit(None).cast("bigint").alias("item_id"), "ts", "seq", F.lit("clear").alias("op"))
     stream = init.unionByName(pair_events).unionByName(clears)
 
-    # First clear after each row, per user: a running minimum taken newest first.
-    later = (Window.partitionBy("user_id")
-             .orderBy(F.col("ts").desc_nulls_last(), F.col("seq").desc_nulls_last())
-             .rowsBetween(Window.unboundedPreceding, -1))
+    # First clear after each row, per user: a running minimum taken newest
+    # first, split by day so that a power user is not one task.
     clear_key = F.when(F.col("op") == "clear", F.struct("ts", "seq"))
-    rows = (stream.withColumn("_next_clear", F.min(clear_key).over(later))
-            .where(F.col("op") != "clear"))
+    rows = prior_extreme(stream, ["user_id"], [F.col("ts").desc_nulls_last(), F.col("seq").desc_nulls_last()],
+                         F.to_date("ts"), F.col("_bk").desc_nulls_last(), clear_key, "_next_clear", "min"
+                         ).where(F.col("op") != "clear")
 
     w = Window.partitionBy("user_id", "item_id").orderBy(F.col("ts").asc_nulls_first(),
                                                          F.col("seq").asc_nulls_first())
@@ -154,10 +154,9 @@ def expiring_wishlists(events: DataFrame, items: DataFrame, as_of, ttl_days: int
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     ttl = F.make_dt_interval(F.lit(ttl_days))
     e = prepare_events(events.where(F.col("ts") <= as_of_col), items)
-    w_prev = (Window.partitionBy("user_id").orderBy("ts", "seq")
-              .rowsBetween(Window.unboundedPreceding, -1))
     is_save = F.col("op") == "save"
-    e = e.withColumn("_last_save", F.max(F.when(is_save, F.col("ts"))).over(w_prev))
+    e = prior_extreme(e, ["user_id"], [F.col("ts").asc(), F.col("seq").asc()], F.to_date("ts"),
+                      F.col("_bk").asc_nulls_first(), F.when(is_save, F.col("ts")), "_last_save", "max")
     lapse = F.col("_last_save").isNotNull() & (F.col("ts") >= F.col("_last_save") + ttl)
     per_user = e.groupBy("user_id").agg(
         F.max(F.when(lapse, F.struct("ts", "seq"))).alias("_epoch"),

@@ -24,3 +24,23 @@ def write_outputs(outputs: dict[str, DataFrame], location: str, mode: str = "err
         writer.parquet(path)
         paths.append(path)
     return paths
+
+
+def append_new(rows: DataFrame, location: str, key: str) -> DataFrame:
+    """Append to the table at ``location`` only rows whose ``key`` it does not hold yet.
+
+    Rerunning a job after a failure therefore never writes a row twice: an
+    append-only outbox gets one job per message however often it runs.
+    Returns the rows that were appended.
+    """
+    spark = rows.sparkSession
+    try:
+        existing = spark.read.parquet(location).select(key)
+        new = rows.join(existing, key, "left_anti")
+    except Exception as exc:  # the outbox does not exist yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        new = rows
+    new = new.checkpoint() if spark.sparkContext.getCheckpointDir() else new
+    new.write.mode("append").parquet(location)
+    return new

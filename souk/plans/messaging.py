@@ -149,6 +149,12 @@ def notification_jobs(spark: SparkSession, base: str) -> DataFrame:
     return msg.notification_jobs(t.marketplace_messages, t.user_accounts)
 
 
+def notification_jobs_to_outbox(spark: SparkSession, base: str, outbox: str) -> DataFrame:
+    """Append each message's job to the outbox at ``outbox`` once, however often this runs."""
+    from souk.plans.io import append_new
+    return append_new(notification_jobs(spark, base), outbox, "message_id")
+
+
 NOTIFICATION_JOBS_SQL = """
 SELECT m.message_id, 'message_received' AS type, m.receiver_id AS seller_id, m.sender_id AS buyer_id, m.item_id,
        substr(m.message_text, 1, 100) AS preview,

@@ -7,6 +7,7 @@ checkpoint directory). The library never picks a machine-local folder itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,18 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, state and intermediate tables."""
+    """The shared folder for checkpoints, state and intermediate tables.
+
+    A session in local mode without a setting gets a fresh temporary folder
+    (one machine is the whole cluster there); any other session must name a
+    shared folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="souk-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
