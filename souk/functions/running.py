@@ -19,8 +19,8 @@ def prior_extreme(df: DataFrame, keys: list[str], order_by: list[Column], bucket
     """Add ``name``: the ``fn`` (``"min"`` or ``"max"``) of ``value`` over rows strictly before each row.
 
     ``order_by`` orders rows within a group; ``bucket`` must be monotone
-    along it, and ``bucket_order`` orders buckets the same way (with the
-    same NULL placement). NULL values are ignored.
+    along it, never NULL, and ``bucket_order`` orders buckets the same way.
+    NULL values are ignored.
     """
     agg = F.max if fn == "max" else F.min
     pick = F.greatest if fn == "max" else F.least
@@ -31,9 +31,9 @@ def prior_extreme(df: DataFrame, keys: list[str], order_by: list[Column], bucket
     w_prev = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bk").alias("_pb"),
                                    agg("_bucket_val").over(w_prev).alias("_before"))
-    cond = b["_bk"].eqNullSafe(per_bucket["_pb"])
+    cond = b["_bk"] == per_bucket["_pb"]
     for k in keys:
-        cond = cond & b[k].eqNullSafe(per_bucket[f"_k_{k}"])
+        cond = cond & (b[k] == per_bucket[f"_k_{k}"])
     out = b.join(per_bucket, cond, "inner")
     return (out.withColumn(name, pick(F.col("_in_bucket"), F.col("_before")))
             .drop("_bk", "_val", "_in_bucket", "_pb", "_before", *[f"_k_{k}" for k in keys]))

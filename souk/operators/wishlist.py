@@ -30,13 +30,23 @@ def _before(ts_a: Column, seq_a: Column, ts_b: Column, seq_b: Column) -> Column:
     return (ts_a < ts_b) | ((ts_a == ts_b) & (seq_a < seq_b))
 
 
+def _day(ts: str = "ts") -> Column:
+    """Day bucket of a row; rows without a timestamp (snapshot rows) come before any day."""
+    return F.coalesce(F.to_date(ts), F.lit("0001-01-01").cast("date"))
+
+
 def prepare_events(events: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per ``seq``; saves of listings that are missing or inactive are dropped."""
-    e = events.dropDuplicates(["seq"]).where(F.col("op").isin("save", "unsave", "clear"))
-    live = items.where(F.col("is_active")).select("item_id")
-    saves = e.where(F.col("op") == "save").join(live, "item_id", "left_semi")
-    return saves.unionByName(e.where(F.col("op") != "save")).where(
-        (F.col("op") == "clear") | F.col("item_id").isNotNull())
+    """One row per ``seq``; saves of listings that are missing or inactive are dropped.
+
+    A ``clear`` carries no listing, so its ``item_id`` is set to NULL.
+    """
+    e = (events.dropDuplicates(["seq"]).where(F.col("op").isin("save", "unsave", "clear"))
+         .select("seq", "ts", "user_id", F.when(F.col("op") != "clear", F.col("item_id")).alias("item_id"), "op"))
+    live = items.where(F.col("is_active")).select("item_id", F.lit(True).alias("_live"))
+    return (e.join(live, "item_id", "left")
+            .where((F.col("op") == "clear") | (F.col("item_id").isNotNull() &
+                                               ((F.col("op") == "unsave") | F.col("_live").isNotNull())))
+            .select("seq", "ts", "user_id", "item_id", "op"))
 
 
 def wishlist_transitions(saved: DataFrame, events: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,16 +59,13 @@ def wishlist_transitions(saved: DataFrame, events: DataFrame, items: DataFrame)
     init = saved.select("user_id", "item_id").distinct().select(
         "user_id", "item_id", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("seq"),
         F.lit("init").alias("op"))
-    pair_events = e.where(F.col("op") != "clear").select("user_id", "item_id", "ts", "seq", "op")
-    clears = e.where(F.col("op") == "clear").select(
-        "user_id", F.lit(None).cast("bigint").alias("item_id"), "ts", "seq", F.lit("clear").alias("op"))
-    stream = init.unionByName(pair_events).unionByName(clears)
+    stream = init.unionByName(e.select("user_id", "item_id", "ts", "seq", "op"))
 
     # First clear after each row, per user: a running minimum taken newest
     # first, split by day so that a power user is not one task.
     clear_key = F.when(F.col("op") == "clear", F.struct("ts", "seq"))
     rows = prior_extreme(stream, ["user_id"], [F.col("ts").desc_nulls_last(), F.col("seq").desc_nulls_last()],
-                         F.to_date("ts"), F.col("_bk").desc_nulls_last(), clear_key, "_next_clear", "min"
+                         _day(), F.col("_bk").desc(), clear_key, "_next_clear", "min"
                          ).where(F.col("op") != "clear")
 
     w = Window.partitionBy("user_id", "item_id").orderBy(F.col("ts").asc_nulls_first(),
@@ -72,19 +79,19 @@ def wishlist_transitions(saved: DataFrame, events: DataFrame, items: DataFrame)
     cleared_before = (F.col("_prev_clear").isNotNull() &
                       _before(F.col("_prev_clear.ts"), F.col("_prev_clear.seq"), F.col("ts"), F.col("seq")))
     prev_state = F.coalesce(F.col("_prev_saved"), F.lit(False)) & ~F.coalesce(cleared_before, F.lit(False))
-    own = rows.where(
-        ((F.col("op") == "save") & ~prev_state) | ((F.col("op") == "unsave") & prev_state)
-    ).select("seq", "ts", "user_id", "item_id",
-             F.when(F.col("op") == "save", 1).otherwise(-1).cast("int").alias("delta"))
-
+    own = F.when(((F.col("op") == "save") & ~prev_state) | ((F.col("op") == "unsave") & prev_state),
+                 F.struct(F.col("seq"), F.col("ts"), F.when(F.col("op") == "save", 1).otherwise(-1).alias("delta")))
     removed_by_clear = (F.col("_saved") & F.col("_next_clear").isNotNull() &
                         (F.col("_next_ts").isNull() |
                          _before(F.col("_next_clear.ts"), F.col("_next_clear.seq"),
                                  F.col("_next_ts"), F.col("_next_seq"))))
-    by_clear = rows.where(removed_by_clear).select(
-        F.col("_next_clear.seq").alias("seq"), F.col("_next_clear.ts").alias("ts"), "user_id", "item_id",
-        F.lit(-1).cast("int").alias("delta"))
-    return own.unionByName(by_clear)
+    by_clear = F.when(removed_by_clear, F.struct(F.col("_next_clear.seq").alias("seq"),
+                                                 F.col("_next_clear.ts").alias("ts"), F.lit(-1).alias("delta")))
+    # Each row gives at most its own transition and the removal by the next
+    # clear; both come out of one pass.
+    changes = F.filter(F.array(own, by_clear), lambda c: c.isNotNull())
+    return (rows.select("user_id", "item_id", F.inline(changes))
+            .select("seq", "ts", "user_id", "item_id", F.col("delta").cast("int").alias("delta")))
 
 
 def apply_save_counts(items: DataFrame, transitions: DataFrame) -> DataFrame:
@@ -155,8 +162,8 @@ def expiring_wishlists(events: DataFrame, items: DataFrame, as_of, ttl_days: int
     ttl = F.make_dt_interval(F.lit(ttl_days))
     e = prepare_events(events.where(F.col("ts") <= as_of_col), items)
     is_save = F.col("op") == "save"
-    e = prior_extreme(e, ["user_id"], [F.col("ts").asc(), F.col("seq").asc()], F.to_date("ts"),
-                      F.col("_bk").asc_nulls_first(), F.when(is_save, F.col("ts")), "_last_save", "max")
+    e = prior_extreme(e, ["user_id"], [F.col("ts").asc(), F.col("seq").asc()], _day(),
+                      F.col("_bk").asc(), F.when(is_save, F.col("ts")), "_last_save", "max")
     lapse = F.col("_last_save").isNotNull() & (F.col("ts") >= F.col("_last_save") + ttl)
     per_user = e.groupBy("user_id").agg(
         F.max(F.when(lapse, F.struct("ts", "seq"))).alias("_epoch"),
