@@ -19,8 +19,12 @@ RETRY_AFTER_S = 86400
 
 
 def one_per_seq(log: DataFrame) -> DataFrame:
-    """Drop redelivered copies: rows equal in ``seq`` are identical."""
-    return log.dropDuplicates(["seq"])
+    """Drop redelivered copies: rows equal in ``seq`` are identical.
+
+    A plain ``distinct`` is deterministic, so Spark can reuse its shuffle
+    wherever the deduplicated log is read twice.
+    """
+    return log.distinct()
 
 
 def validation_reason(subject: Column, message: Column) -> Column:

@@ -26,7 +26,7 @@ def _before(ts_a: Column, seq_a: Column, ts_b: Column, seq_b: Column) -> Column:
 
 def changes_of(changes: DataFrame, op: str) -> DataFrame:
     """One row per ``seq`` of the given operation."""
-    return changes.dropDuplicates(["seq"]).where(F.col("op") == op)
+    return changes.where(F.col("op") == op).distinct()
 
 
 def create_reason() -> Column:

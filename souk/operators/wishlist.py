@@ -40,7 +40,7 @@ def prepare_events(events: DataFrame, items: DataFrame) -> DataFrame:
 
     A ``clear`` carries no listing, so its ``item_id`` is set to NULL.
     """
-    e = (events.dropDuplicates(["seq"]).where(F.col("op").isin("save", "unsave", "clear"))
+    e = (events.where(F.col("op").isin("save", "unsave", "clear")).distinct()
          .select("seq", "ts", "user_id", F.when(F.col("op") != "clear", F.col("item_id")).alias("item_id"), "op"))
     live = items.where(F.col("is_active")).select("item_id", F.lit(True).alias("_live"))
     return (e.join(live, "item_id", "left")

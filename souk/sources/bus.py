@@ -41,7 +41,7 @@ def one_per_record(records: DataFrame) -> DataFrame:
         return (records.withColumn("_event_time", F.col("ts").cast("timestamp"))
                 .withWatermark("_event_time", REDELIVERY_WINDOW)
                 .dropDuplicatesWithinWatermark(["record_id"]).drop("_event_time"))
-    return records.dropDuplicates(["record_id"])
+    return records.distinct()
 
 
 def event_kind(source: Column, channel: Column, v: Column, valid: Column) -> Column:
