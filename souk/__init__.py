@@ -12,4 +12,23 @@ Layout:
   souk.plans      jobs over a folder of stored tables: read, compose, write
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Grouped and batch pandas functions (bucket folds, similarity blocks,
+    stream state) then reach executors whose Python path lacks this package;
+    the workers only need NumPy and pandas.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
