@@ -40,7 +40,7 @@ def one_per_record(records: DataFrame) -> DataFrame:
     if records.isStreaming:
         return (records.withColumn("_event_time", F.col("ts").cast("timestamp"))
                 .withWatermark("_event_time", REDELIVERY_WINDOW)
-                .dropDuplicatesWithinWatermark(["record_id"]).drop("_event_time"))
+                .dropDuplicatesWithinWatermark(["record_id"]))
     return records.distinct()
 
 
@@ -60,8 +60,12 @@ def with_parsed(records: DataFrame) -> DataFrame:
     return records.withColumn("_v", J.parse(F.col("value"))).withColumn("valid", J.is_object(F.col("_v")))
 
 
-def decode_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Typed events, one per ``record_id``; invalid records have ``valid = false`` and NULL payload."""
+def decode_events(raw: DataFrame, keep_value: bool = False, keep_event_time: bool = False) -> DataFrame:
+    """Typed events, one per ``record_id``; invalid records have ``valid = false`` and NULL payload.
+
+    On a stream, ``keep_event_time`` keeps the watermarked ``_event_time``
+    column for windowed aggregations downstream.
+    """
     df = with_parsed(one_per_record(raw))
     fields = [F.when(F.col("valid"), J.field(F.col("_v"), name, dtype)).alias(name) for name, dtype in PAYLOAD_FIELDS]
     cols = ["record_id", "source",
@@ -69,6 +73,8 @@ def decode_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
             F.nullif(F.col("key"), F.lit("")).alias("key"), "valid", *fields, "ts"]
     if keep_value:
         cols.append("value")
+    if keep_event_time and "_event_time" in df.columns:
+        cols.append("_event_time")
     return df.select(*cols)
 
 
