@@ -30,10 +30,18 @@ def business_counters(events: DataFrame, interval: str = "1 hour") -> DataFrame:
                          F.sum("records").over(w).alias("cumulative"))
 
 
-def item_views(events: DataFrame) -> DataFrame:
-    """``(item_id, views)`` from valid item-viewed events, one per record."""
-    return (events.where((F.col("kind") == "item_viewed") & F.col("valid") & F.col("item_id").isNotNull())
-            .groupBy("item_id").agg(F.count(F.lit(1)).alias("views")))
+def item_views(events: DataFrame, interval: str | None = None, time_col: str = "ts") -> DataFrame:
+    """``(item_id, views)`` from valid item-viewed events, one per record.
+
+    With ``interval`` (e.g. ``"1 hour"``) views are counted per tumbling
+    window of ``time_col`` as well, with a ``window_start`` column.
+    """
+    views = events.where((F.col("kind") == "item_viewed") & F.col("valid") & F.col("item_id").isNotNull())
+    keys = ["item_id"]
+    if interval:
+        views = views.withColumn("window_start", F.window(time_col, interval).start.cast("timestamp_ntz"))
+        keys = ["window_start", "item_id"]
+    return views.groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
 
 
 def apply_view_counts(items: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,8 +113,23 @@ def split_routes(routed: DataFrame) -> dict[str, DataFrame]:
             "rejects": routed.where(F.col("route") == "failed").select("record_id", "value")}
 
 
-def email_outbox(records: DataFrame, users: DataFrame, brand: str = "Market") -> DataFrame:
-    """Seller notification e-mails ``(to, subject, body)`` of Redis message-sent events; nothing is sent."""
+def html_escape(col):
+    """Escape text for HTML: ``& < > " '`` become entities (``&`` first)."""
+    out = F.replace(col, F.lit("&"), F.lit("&amp;"))
+    for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+        out = F.replace(out, F.lit(ch), F.lit(ent))
+    return out
+
+
+def email_outbox(records: DataFrame, users: DataFrame, brand: str = "Market", template: str = "plain") -> DataFrame:
+    """Seller notification e-mails ``(to, subject, body)`` of Redis message-sent events; nothing is sent.
+
+    ``template="plain"`` writes the text body. ``template="html"`` writes an
+    HTML body with every user-supplied value escaped, and leaves out the item
+    line when the event carries no item.
+    """
+    if template not in ("plain", "html"):
+        raise ValueError(f"unknown template {template!r}")
     df = with_parsed(one_per_record(records.where(F.col("source") == "redis")))
     kind = F.substring_index(F.col("channel"), ":", -1)
     df = df.where(F.col("valid") & (kind == "message_sent") & ~F.col("channel").startswith("chat:"))
@@ -118,6 +141,14 @@ def email_outbox(records: DataFrame, users: DataFrame, brand: str = "Market") ->
     u = users.select(F.col("user_id").alias("_uid"), F.col("email").alias("to"))
     df = df.join(u, df["seller_id"] == u["_uid"], "left")
     subject = F.concat(F.lit(f"[{brand}] New message: "), F.col("_subject"))
-    body = F.concat(F.lit("Item: "), none_text(F.col("item_id")), F.lit("\nFrom buyer: "), none_text(F.col("buyer_id")),
-                    F.lit("\n\n"), F.col("_subject"), F.lit("\n\n"), F.col("_message"))
+    if template == "plain":
+        body = F.concat(F.lit("Item: "), none_text(F.col("item_id")), F.lit("\nFrom buyer: "),
+                        none_text(F.col("buyer_id")), F.lit("\n\n"), F.col("_subject"), F.lit("\n\n"),
+                        F.col("_message"))
+    else:
+        item_line = F.when(F.col("item_id").isNotNull(),
+                           F.concat(F.lit("<p>Item: "), F.col("item_id").cast("string"), F.lit("</p>"))).otherwise("")
+        body = F.concat(F.lit(f"<h2>{brand}</h2>"), item_line, F.lit("<p>From buyer: "),
+                        html_escape(none_text(F.col("buyer_id"))), F.lit("</p><h3>"), html_escape(F.col("_subject")),
+                        F.lit("</h3><p>"), html_escape(F.col("_message")), F.lit("</p>"))
     return df.select("record_id", "to", subject.alias("subject"), body.alias("body"))

@@ -35,3 +35,17 @@ def test_chat_ingest_ids_continue_after_stored(spark):
     top = spark.read.parquet(f"{base}/marketplace_messages.parquet").agg({"message_id": "max"}).first()[0]
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
     assert out["jobs"].count() == out["events"].count() == len(ids)
+
+
+def test_html_outbox_escapes_user_text(spark):
+    from souk.operators import events as ev
+    # made-up bus record with markup in the subject and message
+    rec = spark.createDataFrame(
+        [(1, "redis", "mkt:events:message_sent", None,
+          '{"seller_id": "u1", "buyer_id": "u2", "item_id": 7, "subject": "<b>hi</b>", "message": "a & b"}', None)],
+        "record_id long, source string, channel string, key string, value string, ts timestamp_ntz")
+    users = spark.createDataFrame([("u1", "s@example.com")], "user_id string, email string")
+    row = ev.email_outbox(rec, users, brand="Market", template="html").first()
+    assert row["to"] == "s@example.com" and "&lt;b&gt;hi&lt;/b&gt;" in row["body"] and "a &amp; b" in row["body"]
+    plain = ev.email_outbox(rec, users).first()
+    assert plain["body"] == "Item: 7\nFrom buyer: u2\n\n<b>hi</b>\n\na & b"
