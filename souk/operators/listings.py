@@ -96,14 +96,14 @@ def patch_listings(changes: DataFrame, items: DataFrame) -> dict[str, DataFrame]
     """Partial edits that match both listing and seller; NULL fields leave values unchanged."""
     patches = changes_of(changes, "patch")
     owners = items.select(F.col("item_id").alias("_iid"), F.col("seller_id").alias("_owner"))
-    judged = patches.join(owners, patches["item_id"] == owners["_iid"], "left")
+    checked = patches.join(owners, patches["item_id"] == owners["_iid"], "left")
     reason = (F.when(F.col("_iid").isNull(), F.lit("unknown_item"))
               .when(~F.coalesce(F.col("seller_id") == F.col("_owner"), F.lit(False)), F.lit("wrong_seller"))
-              .when(_all_null(judged), F.lit("empty_patch")))
-    judged = judged.withColumn("_reason", reason)
-    valid = judged.where(F.col("_reason").isNull() | (F.col("_reason") == "empty_patch"))
+              .when(_all_null(checked), F.lit("empty_patch")))
+    checked = checked.withColumn("_reason", reason)
+    valid = checked.where(F.col("_reason").isNull() | (F.col("_reason") == "empty_patch"))
     return {"items": _apply_values(items, _patch_values(valid)),
-            "ignored": judged.where(F.col("_reason").isNotNull()).select("seq", "ts", "op", "item_id", "seller_id",
+            "ignored": checked.where(F.col("_reason").isNotNull()).select("seq", "ts", "op", "item_id", "seller_id",
                                                                          F.col("_reason").alias("reason"))}
 
 
@@ -200,17 +200,17 @@ def listing_upkeep(changes: DataFrame, items: DataFrame, images: DataFrame, save
     listings = snap.unionByName(fresh)
     life = listings.select(F.col("item_id").alias("_iid"), F.col("seller_id").alias("_owner"), "_from_ts", "_from_seq")
 
-    def judge(op: str) -> DataFrame:
+    def check(op: str) -> DataFrame:
         ch = changes_of(changes, op).join(life, F.col("item_id") == F.col("_iid"), "left")
         exists = F.col("_iid").isNotNull() & (F.col("_from_ts").isNull() |
                                               _before(F.col("_from_ts"), F.col("_from_seq"), F.col("ts"), F.col("seq")))
         return ch.withColumn("_exists", F.coalesce(exists, F.lit(False))).withColumn(
             "_owner_ok", F.coalesce(F.col("seller_id") == F.col("_owner"), F.lit(False)))
 
-    deletes = judge("delete")
+    deletes = check("delete")
     first_delete = (deletes.where(F.col("_exists") & F.col("_owner_ok")).groupBy("item_id")
                     .agg(F.min(F.struct("ts", "seq")).alias("_deleted")))
-    patches = judge("patch").join(first_delete, "item_id", "left")
+    patches = check("patch").join(first_delete, "item_id", "left")
     alive = F.col("_deleted").isNull() | _before(F.col("ts"), F.col("seq"), F.col("_deleted.ts"), F.col("_deleted.seq"))
     patch_ok = F.col("_exists") & alive & F.col("_owner_ok")
     values = _patch_values(patches.where(patch_ok))

@@ -1,6 +1,6 @@
 """Wishlists: replaying the change log, counters, expiry, reconciliation and pages.
 
-The reference keeps one set per user and changes it one request at a time.
+A request handler keeps one set per user and changes it one request at a time.
 Here a whole change log is applied at once:
 
 * saves and unsaves are events of a ``(user, item)`` pair; the state after an

@@ -1,7 +1,7 @@
 """Plain-Python sequential models of the order-dependent operators.
 
 They replay one event at a time, exactly as a request handler would, and
-serve as the brute-force reference for the set-at-a-time Spark versions.
+serve as the brute-force check of the set-at-a-time Spark versions.
 """
 
 from __future__ import annotations
