@@ -117,3 +117,8 @@ def listing_upkeep_outputs(spark: SparkSession, base: str) -> dict[str, DataFram
     t = Tables(spark, base)
     return ls.listing_upkeep(t.listing_changes, t.marketplace_items, t.item_images, t.item_saved,
                              t.marketplace_messages, t.user_activity)
+
+
+def listing_upkeep_ignored(spark: SparkSession, base: str) -> DataFrame:
+    """Listing changes that did not apply, with the reason: unknown item, wrong seller or missing field."""
+    return listing_upkeep_outputs(spark, base)["ignored"]

@@ -53,6 +53,16 @@ def assign_shards_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame
     return {"accounts": labelled, "load": labelled.groupBy("shard").count()}
 
 
+def shard_load(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts per shard on the two- and three-shard rings, for capacity planning."""
+    from pyspark.sql import functions as F
+    accounts = Tables(spark, base).user_accounts.select("user_id")
+    two = sh.assign_shards(accounts, "user_id", SHARDS).groupBy("shard").count().withColumn("nodes", F.lit(2))
+    three = sh.assign_shards(accounts, "user_id", SHARDS_GROWN).groupBy("shard").count().withColumn("nodes", F.lit(3))
+    return two.unionByName(three).select(F.col("nodes").cast("int").alias("nodes"), "shard",
+                                         F.col("count").alias("accounts"))
+
+
 def shard_moves(spark: SparkSession, base: str) -> DataFrame:
     """Accounts that move when a third shard joins the ring."""
     return sh.shard_moves(Tables(spark, base).user_accounts, "user_id", SHARDS, SHARDS_GROWN)
@@ -72,6 +82,14 @@ ASSIGN_SHARDS_SQL = f"""
 SELECT u.user_id, {_owner_sql(_ring_sql(SHARDS))} AS shard FROM user_accounts u
 """
 
+SHARD_LOAD_SQL = f"""
+SELECT 2 AS nodes, shard, count(*) AS accounts
+FROM (SELECT {_owner_sql(_ring_sql(SHARDS))} AS shard FROM user_accounts u) GROUP BY shard
+UNION ALL
+SELECT 3, shard, count(*) FROM (SELECT {_owner_sql(_ring_sql(SHARDS_GROWN))} AS shard FROM user_accounts u)
+GROUP BY shard
+"""
+
 SHARD_MOVES_SQL = f"""
 SELECT * FROM (
   SELECT u.user_id, {_owner_sql(_ring_sql(SHARDS))} AS from_shard, {_owner_sql(_ring_sql(SHARDS_GROWN))} AS to_shard

@@ -98,27 +98,35 @@ def seconds(ts: dt.datetime) -> float:
 PATCHABLE = ("title", "description", "category", "price", "city", "state", "zip_code", "condition")
 
 
-def listing_replay(items: list[dict], changes: list[dict]) -> dict[int, dict]:
-    """Apply creates, patches and deletes one at a time in (ts, seq) order."""
+def listing_replay(items: list[dict], changes: list[dict], ignored: dict | None = None) -> dict[int, dict]:
+    """Apply creates, patches and deletes one at a time in (ts, seq) order.
+
+    When ``ignored`` is a dict it receives ``{seq: reason}`` of changes that did not apply.
+    """
+    ignored = {} if ignored is None else ignored
     listings = {r["item_id"]: dict(r) for r in items}
     next_id = max(listings) if listings else 0
     for c in sorted(one_per_seq(changes), key=lambda c: (c["ts"], c["seq"])):
         if c["op"] == "create":
             if c["title"] is None or c["price"] is None or c["seller_id"] is None:
+                ignored[c["seq"]] = ("missing_title" if c["title"] is None else
+                                     "missing_price" if c["price"] is None else "missing_seller_id")
                 continue
             next_id += 1
             row = {k: c[k] for k in ("seller_id",) + PATCHABLE}
             row.update(item_id=next_id, views_count=0, saves_count=0, created_at=c["ts"], updated_at=c["ts"],
                        is_active=True)
             listings[next_id] = row
-        elif c["op"] == "patch":
+        elif c["op"] in ("patch", "delete"):
             cur = listings.get(c["item_id"])
-            if cur is not None and cur["seller_id"] == c["seller_id"]:
+            if cur is None:
+                ignored[c["seq"]] = "unknown_item"
+            elif cur["seller_id"] != c["seller_id"]:
+                ignored[c["seq"]] = "wrong_seller"
+            elif c["op"] == "patch":
                 for k in PATCHABLE:
                     if c[k] is not None:
                         cur[k] = c[k]
-        elif c["op"] == "delete":
-            cur = listings.get(c["item_id"])
-            if cur is not None and cur["seller_id"] == c["seller_id"]:
+            else:
                 del listings[c["item_id"]]
     return listings

@@ -17,11 +17,13 @@ def test_upkeep_matches_replay(spark, scale):
     t = Tables(spark, data_dir(scale))
     items = [r.asDict() for r in t.marketplace_items.collect()]
     changes = [r.asDict() for r in t.listing_changes.collect()]
-    expected = models.listing_replay(items, changes)
+    ignored: dict = {}
+    expected = models.listing_replay(items, changes, ignored)
     out = ls.listing_upkeep(t.listing_changes, t.marketplace_items, t.item_images, t.item_saved,
                             t.marketplace_messages, t.user_activity)
     got = {r["item_id"]: r.asDict() for r in out["marketplace_items"].collect()}
     assert set(got) == set(expected)
+    assert {r["seq"]: r["reason"] for r in out["ignored"].collect()} == ignored
     for k, row in expected.items():
         assert tuple(got[k][c] for c in COLUMNS) == tuple(row[c] for c in COLUMNS), k
     deleted = set(r["item_id"] for r in items) - set(got)
