@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def minute_bucket(ts: str = "ts") -> Column:
-    """Bucket for orders that start with a timestamp column."""
-    return F.date_trunc("minute", F.col(ts))
+    """Bucket for orders that start with a timestamp column: its minute as text, the same in every session zone."""
+    return F.substring(F.col(ts).cast("string"), 1, 16)
 
 
 def sequential_ids(df: DataFrame, order_by: list[Column], bucket: Column, start: Column | int,

@@ -73,9 +73,9 @@ def preview(col: Column, n: int) -> Column:
 
 def iso_timestamp(col: Column) -> Column:
     """ISO 8601 text without zone: seconds, plus microseconds when not zero."""
-    return F.when(col.isNull(), F.lit(None)).when(
-        F.date_format(col, "SSSSSS") == "000000", F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")
-    ).otherwise(F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    # The text of a timestamp without zone does not depend on the session's zone; its fraction has no closing zeros.
+    text = F.translate(col.cast("string"), " ", "T")
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def conversation_id(item_id: Column, a: Column, b: Column) -> Column:

@@ -58,7 +58,7 @@ def conversation_history(messages: DataFrame, limit: int | None = None) -> DataF
         df = (df.withColumn("position", F.row_number().over(w).cast("int"))
               .where(F.col("position") <= F.lit(limit)))
     else:
-        df = sequential_ids(df, order, F.date_trunc("hour", "sent_at"), 0, name="position", partition_by=conv,
+        df = sequential_ids(df, order, F.substring(F.col("sent_at").cast("string"), 1, 13), 0, name="position", partition_by=conv,
                             bucket_nulls_last=True).withColumn("position", F.col("position").cast("int"))
     return df.select("item_id", "user_a", "user_b", "position", "message_id", "sender_id",
                      "receiver_id", "message_text", "sent_at", "is_read")

@@ -116,7 +116,7 @@ def apply_save_counts(items: DataFrame, transitions: DataFrame) -> DataFrame:
                 .groupBy("item_id").agg(F.sum("_sum").alias("_total"),
                                         F.min(F.col("_before") + F.col("_low_in_day")).alias("_low")))
     c0 = F.coalesce(F.col("saves_count"), F.lit(0))
-    final = F.when(F.col("_total").isNull(), F.col("saves_count")).otherwise(
+    final = F.when(F.col("_total").isNull(), c0).otherwise(
         F.col("_total") + F.greatest(c0, -F.col("_low")))
     return (items.join(per_item, "item_id", "left")
             .select("item_id", final.cast("int").alias("saves_count")))

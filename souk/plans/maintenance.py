@@ -41,6 +41,12 @@ def create_listings(spark: SparkSession, base: str) -> DataFrame:
     return ls.create_listings(t.listing_changes, t.marketplace_items, t.item_images)["images"]
 
 
+def create_listings_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """New listings, their image rows, and rejected creates with a reason."""
+    t = Tables(spark, base)
+    return ls.create_listings(t.listing_changes, t.marketplace_items, t.item_images)
+
+
 CREATE_LISTINGS_SQL = "WITH " + _CREATES + """,
 e AS (SELECT item_id, ts, seq, unnest(images) AS img, generate_subscripts(images, 1) - 1 AS pos FROM a)
 SELECT item_id, CAST(pos AS INTEGER) AS upload_order, img.image_url AS image_url, pos = 0 AS is_thumbnail,

@@ -26,22 +26,13 @@ PAYLOAD_FIELDS = (("item_id", "bigint"), ("seller_id", "string"), ("buyer_id", "
                   ("user_id", "string"), ("category", "string"))
 
 
-#: How long after the newest broker time a redelivered record may still arrive.
-REDELIVERY_WINDOW = "2 days"
-
-
 def one_per_record(records: DataFrame) -> DataFrame:
     """A redelivered record repeats its ``record_id`` with identical content; keep one.
 
-    On a stream the set of seen ids is bounded by a watermark on the broker
-    time: ids are remembered for ``REDELIVERY_WINDOW`` after the newest record,
-    far longer than records arrive late, so no record is lost as late.
+    A stream remembers every id it has seen, since a watermark would drop
+    records that arrive late; keep that state in RocksDB on a long-lived stream.
     """
-    if records.isStreaming:
-        return (records.withColumn("_event_time", F.col("ts").cast("timestamp"))
-                .withWatermark("_event_time", REDELIVERY_WINDOW)
-                .dropDuplicatesWithinWatermark(["record_id"]))
-    return records.distinct()
+    return records.dropDuplicates(["record_id"]) if records.isStreaming else records.distinct()
 
 
 def event_kind(source: Column, channel: Column, v: Column, valid: Column) -> Column:
@@ -60,12 +51,8 @@ def with_parsed(records: DataFrame) -> DataFrame:
     return records.withColumn("_v", J.parse(F.col("value"))).withColumn("valid", J.is_object(F.col("_v")))
 
 
-def decode_events(raw: DataFrame, keep_value: bool = False, keep_event_time: bool = False) -> DataFrame:
-    """Typed events, one per ``record_id``; invalid records have ``valid = false`` and NULL payload.
-
-    On a stream, ``keep_event_time`` keeps the watermarked ``_event_time``
-    column for windowed aggregations downstream.
-    """
+def decode_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Typed events, one per ``record_id``; invalid records have ``valid = false`` and NULL payload."""
     df = with_parsed(one_per_record(raw))
     fields = [F.when(F.col("valid"), J.field(F.col("_v"), name, dtype)).alias(name) for name, dtype in PAYLOAD_FIELDS]
     cols = ["record_id", "source",
@@ -73,8 +60,6 @@ def decode_events(raw: DataFrame, keep_value: bool = False, keep_event_time: boo
             F.nullif(F.col("key"), F.lit("")).alias("key"), "valid", *fields, "ts"]
     if keep_value:
         cols.append("value")
-    if keep_event_time and "_event_time" in df.columns:
-        cols.append("_event_time")
     return df.select(*cols)
 
 

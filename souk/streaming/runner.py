@@ -37,11 +37,15 @@ def batch_writer(root: str, outputs: Callable[[DataFrame, int], dict[str, DataFr
     parts = partition_by or {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in outputs(batch, batch_id).items():
-            writer = df.write.mode("overwrite")
-            if parts.get(name):
-                writer = writer.partitionBy(*parts[name])
-            writer.parquet(f"{root}/{name}/batch={batch_id}")
+        batch.persist()  # so that several outputs do not work the batch out anew
+        try:
+            for name, df in outputs(batch, batch_id).items():
+                writer = df.write.mode("overwrite")
+                if parts.get(name):
+                    writer = writer.partitionBy(*parts[name])
+                writer.parquet(f"{root}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -42,11 +42,10 @@ def wishlist_replay(saved_pairs, events, active_items):
 
 
 def floored_counts(start: dict, transitions):
-    counts = {k: v for k, v in start.items()}
+    counts = {k: v or 0 for k, v in start.items()}
     for seq, ts, u, item, d in sorted(transitions, key=lambda t: (t[1], t[0])):
         if item in counts:
-            c = counts[item] if counts[item] is not None else 0
-            counts[item] = max(0, c + d)
+            counts[item] = max(0, counts[item] + d)
     return counts
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from souk.plans import events, io, messaging, quality
 from tests.conftest import data_dir
 
@@ -49,3 +51,25 @@ def test_html_outbox_escapes_user_text(spark):
     assert row["to"] == "s@example.com" and "&lt;b&gt;hi&lt;/b&gt;" in row["body"] and "a &amp; b" in row["body"]
     plain = ev.email_outbox(rec, users).first()
     assert plain["body"] == "Item: 7\nFrom buyer: u2\n\n<b>hi</b>\n\na & b"
+
+
+def test_jobs_write_all_their_outputs(spark, tmp_path):
+    from souk.plans import maintenance
+    base = data_dir("sf0.001")
+    for name, outputs in (("dispatch", events.notification_dispatch_outputs(spark, base)),
+                          ("create", maintenance.create_listings_outputs(spark, base))):
+        for path, (_, df) in zip(io.write_outputs(outputs, str(tmp_path / name)), outputs.items()):
+            assert spark.read.parquet(path).count() == df.count()
+
+
+def test_event_text_is_the_same_in_every_session_zone(spark):
+    from souk.functions.text import iso_timestamp
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = "SELECT explode(array(timestamp_ntz'2025-03-09 02:30:00', timestamp_ntz'2025-03-09 02:30:00.5')) AS ts"
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            texts = [r[0] for r in spark.sql(rows).select(iso_timestamp(F.col("ts"))).collect()]
+            assert texts == ["2025-03-09T02:30:00", "2025-03-09T02:30:00.500000"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -29,3 +29,22 @@ def test_per_user_top_k_is_a_window_group_limit(spark):
                messaging.inbox_threads(spark, data_dir("sf0.01"))):
         plan = _plan(df)
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_similarity_plans_no_cross_join(spark):
+    from souk.operators import similarity
+    vectors = spark.range(50).selectExpr("id as item_id", "array(1.0f, float(id)) as embedding")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = similarity.similar_items_all(vectors, vectors)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_request_log_lines_are_parsed_once(spark):
+    from souk.sources import logs
+    lines = spark.createDataFrame([], "seq long, service string, line string")
+    plan = logs.read_request_log(lines).where("path = '/x'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 2
