@@ -45,8 +45,11 @@ def train_dictionary(docs: DataFrame, vocabulary: str, tokenizer_dir: str | None
 
     With too few samples to train on, the samples themselves are the dictionary.
     """
-    sample = (docs.select(whole_text().alias("text")).where(F.length("text").between(1, SAMPLE_CHARS))
-              .orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).collect())
+    short = (docs.select(whole_text().alias("text")).where(F.length("text").between(1, SAMPLE_CHARS))
+             .withColumn("hash", F.xxhash64("text")))
+    # Tasks send hashes to choose from, not texts; copies of a text teach nothing more.
+    chosen = short.select("hash").distinct().orderBy("hash").limit(SAMPLE_ROWS)
+    sample = short.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.first("text").alias("text")).orderBy("hash").collect()
     encode = _encoder(vocabulary, tokenizer_dir, end_id)
     samples = [encode(row["text"]) for row in sample]
     try:
