@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from souk.session import checkpoint_root
+
 #: Outputs stored partitioned by a column, by output name.
 PARTITIONED = {"events": ["kind"], "jobs": ["route"], "accounts": ["shard"]}
 
@@ -41,6 +43,7 @@ def append_new(rows: DataFrame, location: str, key: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         new = rows
-    new = new.checkpoint() if spark.sparkContext.getCheckpointDir() else new
+    checkpoint_root(spark)  # names the shared folder, or says that none is set
+    new = new.checkpoint()
     new.write.mode("append").parquet(location)
     return new
