@@ -20,6 +20,11 @@ def minute_bucket(ts: str = "ts") -> Column:
     return F.substring(F.col(ts).cast("string"), 1, 16)
 
 
+def clock_micros(ts: str = "ts") -> Column:
+    """Microseconds of a timestamp column's own clock reading, the same in every session zone."""
+    return F.unix_micros(F.concat(F.col(ts).cast("string"), F.lit("Z")).cast("timestamp"))
+
+
 def sequential_ids(df: DataFrame, order_by: list[Column], bucket: Column, start: Column | int,
                    name: str = "id", rank_name: str | None = None, partition_by: list[str] | None = None,
                    bucket_nulls_last: bool = False) -> DataFrame:

@@ -64,8 +64,9 @@ def _row_rules(name: str, df: DataFrame) -> list[Column]:
 def with_violations(name: str, df: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``_rules``: the array of rules the row breaks (empty when clean)."""
     first = df.columns[0]
-    d = df
-    flags: list[Column] = _row_rules(name, df)
+    # Rules of a row by itself come first: long texts then need not travel through the joins below.
+    d = df.withColumn("_own", F.array_compact(F.array(*_row_rules(name, df)).cast("array<string>")))
+    flags: list[Column] = []
     uniques = ((first,),) + EXTRA_UNIQUE.get(name, ())
     for i, key in enumerate(uniques):
         dup = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
@@ -80,7 +81,7 @@ def with_violations(name: str, df: DataFrame, users: DataFrame, items: DataFrame
         p = keys.select(F.col("_pk").alias(f"_fk{j}"))
         d = d.join(p, d[col] == F.col(f"_fk{j}"), "left")
         flags.append(F.when(F.col(col).isNotNull() & F.col(f"_fk{j}").isNull(), F.lit(f"fk:{col}")))
-    rules = F.filter(F.array(*flags), lambda r: r.isNotNull()) if flags else F.array().cast("array<string>")
+    rules = F.concat("_own", F.array_compact(F.array(*flags)))
     helper = [c for c in d.columns if c not in df.columns]
     return d.withColumn("_rules", rules).drop(*helper)
 

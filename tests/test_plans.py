@@ -48,3 +48,20 @@ def test_request_log_lines_are_parsed_once(spark):
     lines = spark.createDataFrame([], "seq long, service string, line string")
     plan = logs.read_request_log(lines).where("path = '/x'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 2
+
+
+def test_long_texts_stay_out_of_the_constraint_joins(spark):
+    from souk.plans import quality
+    plan = quality.check_constraints(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    joined = [line for line in plan.split("\n") if "Join" in line]
+    assert joined and "message_text" in plan
+    for line in plan.split("\n"):
+        if "Project" in line and "_own" not in line:
+            assert "message_text" not in line and "user_agent" not in line
+
+
+def test_rate_limits_read_the_log_twice_at_most(spark):
+    from souk.plans import throttle
+    for job in (throttle.token_bucket, throttle.throttle_by_policy):
+        plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 2
