@@ -3,8 +3,9 @@
 Strict patterns find assignments of secrets, access keys and long hexadecimal
 strings; those always count. Loose patterns propose further tokens. Each value
 is hashed and counted over the whole corpus by the distinct repositories and
-owners that hold it: a value that many owners share is a copied example, one
-that stays with its owner and looks random is a live credential.
+owners that hold it, equal texts as one: a value that many owners or very many
+repositories share is a copied example, one that stays with its owner and looks
+random is a live credential.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ KINDS = ["assign", "access", "hex"]
 TOKENS = ["token", "key_block", "login_url"]
 #: A value held by more owners than this is an example that was copied.
 MOST_OWNERS = 2
+#: So is one in more repositories than this, whoever owns them; an owner may use a live one in several.
+MOST_REPOSITORIES = 10
 #: A live value has this many different characters and mixes letters and digits.
 LEAST_CHARACTERS = 10
 
@@ -54,7 +57,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     The first counts and the digest cover the strict spans. ``spans`` adds the
     loose ones that look live; ``n_live`` and ``n_copied`` say how many of all
-    spans look live and how many are copied examples. ``docs`` has doc_id, text
+    spans look live and how many are copied examples. A mirrored text counts for
+one repository and owner only. ``docs`` has doc_id, text
     and the two columns named; a null repository or owner is one like any other,
     null texts count as empty, and rows that repeat an id each get a row. An
     empty table gives no rows.
@@ -63,18 +67,20 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
                        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), whole_text().alias("text"))
     spans = secret_spans(rows, "text")
     # The texts are read once: what follows works on the spans found in them.
-    stored = staged(spans.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", *KINDS,
-                                 F.concat(*TOKENS).alias("loose")), "secrets")
+    stored = staged(spans.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner",
+                                 F.xxhash64("text").alias("copy"), *KINDS, F.concat(*TOKENS).alias("loose")), "secrets")
     value = F.regexp_replace("span.text", _VALUE, "")
-    held = (stored.select("row", "repository", "owner", F.explode(F.concat(*KINDS, "loose")).alias("span"))
-            .select("row", "repository", "owner", "span", F.xxhash64(value).alias("value"), _looks_live(value).alias("random")))
-    # A value copied into a third of all documents is first reduced to one row for each repository and owner.
-    spread = (held.groupBy("value", "repository", "owner").count().groupBy("value", "owner")
+    held = (stored.select("row", "repository", "owner", "copy", F.explode(F.concat(*KINDS, "loose")).alias("span"))
+            .select("row", "repository", "owner", "copy", "span", F.xxhash64(value).alias("value"), _looks_live(value).alias("random")))
+    # A value copied into a third of all documents is first reduced to one row for each text, then for each repository.
+    spread = (held.groupBy("value", "copy").agg(F.min(F.struct("owner", "repository")).alias("home"))
+              .select("value", "home.*").distinct().groupBy("value", "owner")
               .agg(F.count("*").alias("repositories")).groupBy("value")
               .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = F.col("random") & (F.col("owners") <= MOST_OWNERS)
+    copied = (F.col("owners") > MOST_OWNERS) | (F.col("repositories") > MOST_REPOSITORIES)
+    live = F.col("random") & ~copied
     verdicts = (held.join(spread, "value").groupBy("row").agg(
-        F.count_if(live).alias("n_live"), F.count_if(F.col("owners") > MOST_OWNERS).alias("n_copied"),
+        F.count_if(live).alias("n_live"), F.count_if(copied).alias("n_copied"),
         F.collect_list(F.when(live & F.col("span.kind").isin(TOKENS), F.col("span"))).alias("live")))
     strict = in_order(F.concat(*KINDS), KINDS)
     extra = F.filter(F.coalesce("live", F.array().cast(stored.schema["loose"].dataType)),
