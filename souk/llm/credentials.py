@@ -32,7 +32,7 @@ _LOOSE = {
     "token": r"(?<![A-Za-z0-9_-])(?:gh[pousr]_[A-Za-z0-9]{30,}+|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+"
              r"|eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+)",
     "key_block": r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}+",
-    "login_url": r"[a-z][a-z0-9+]{2,9}://[^\s:/@]{1,64}:[^\s:/@]{6,128}@[A-Za-z0-9.-]++",
+    "login_url": r"[a-z][a-z0-9+]{2,9}://[^\s:/@]{1,64}:[^\s:/@]{6,}+@[A-Za-z0-9.-]++",
 }
 
 
