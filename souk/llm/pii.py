@@ -3,9 +3,10 @@
 Strict patterns with checks find well-formed e-mail addresses, IP addresses,
 card and phone numbers; those always count. Loose generators propose whatever
 looks similar: addresses with a written-out "at", numbers in groups. Trees that
-know the format and the words before a candidate, trained on which of the
-proposals the strict patterns confirm, score the rest, and a threshold set for
-high precision selects. Everything but the training runs as SQL expressions.
+know the format and the words before a candidate score those. They learn from
+confirmed spans rewritten into loose forms, in their own surroundings, and a
+threshold set for high precision selects. Everything but the training runs as
+SQL expressions.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from souk.llm.spans import SPAN, as_text, find_spans, in_order, overlaps
 KINDS = ["email", "ip", "card", "phone"]
 #: Documents whose candidates train the trees, at most.
 TRAINING_ROWS = 10_000
-#: Fewer confirmed or unconfirmed candidates than this teach nothing.
+#: Fewer rewritten spans or unconfirmed candidates than this teach nothing.
 LEAST_EXAMPLES = 30
 TREES, DEPTH = 10, 3
-#: Of the candidates that pass the threshold, this share must be confirmed ones.
+#: Of the examples that pass the threshold, this share must be rewritten spans; doubtful ones do not count.
 PRECISION = 0.98
 
 # Every pattern starts where the last match ended or where no longer match could have begun, and never gives
@@ -40,6 +41,8 @@ _LOOSE_NUMBER = r"(?:\G|(?<![0-9]))[+(]?[0-9]++(?:[\x20().-]{1,2}[0-9]++)++"
 
 _CUES = ["mail|contact|kontakt|correo|courriel", r"tel|phone|call|mobil|fon\b|llam", "card|karte|visa|credit|tarjeta|carte",
          r"order|price|no\.|id|version|isbn|ref|total"]
+#: So many of the cues announce personal data.
+_ANNOUNCE = 3
 
 
 def _digits(text: Column) -> Column:
@@ -82,27 +85,53 @@ def candidates(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("loose", named).drop("_mail", "_number")
 
 
+def _loose_forms(span: Column) -> Column:
+    """A strict span as people write it where no strict pattern finds it; none for IP addresses."""
+    text = span["text"]
+    name, host = F.substring_index(text, "@", 1), F.substring_index(text, "@", -1)
+    mail = F.array(F.concat(name, F.lit(" [at] "), F.regexp_replace(host, r"\.", " [dot] ")), F.concat(name, F.lit("(at)"), host))
+    number = F.when(span["kind"] == "phone", F.array(F.substring(text, 2, 64), F.regexp_replace(text, r"^\+[0-9]{1,3}(?=[\x20(.-])[\x20.-]*", ""))
+                    ).when(span["kind"] == "card", F.array(F.regexp_replace(text, r"[\x20-]", "."))).otherwise(F.array().cast("array<string>"))
+    return F.when(span["kind"] == "email", mail).otherwise(F.filter(number, lambda t: t.rlike(f"^{_LOOSE_NUMBER}$")
+                  & ~t.startswith("+") & F.length(_digits(t)).between(7, 19)))
+
+
+def _examples(known: Column, loose: Column) -> Column:
+    """Rewritten strict spans with label 1, unconfirmed candidates with label 0.
+
+    Of the latter, written-out addresses and numbers after a word that announces
+    them are doubtful: they may well be personal data.
+    """
+    right = F.flatten(F.transform(known, lambda s: F.transform(_loose_forms(s), lambda t: F.struct(
+        _features(F.struct(t.alias("text"), s["before"].alias("before"))).alias("features"),
+        F.lit(1.0).alias("label"), F.lit(False).alias("doubtful")))))
+    rest = F.filter(loose, lambda c: ~F.exists(known, lambda s: overlaps(s, c)))
+    return F.concat(right, F.transform(rest, lambda c: F.struct(
+        c["features"].alias("features"), F.lit(0.0).alias("label"),
+        ((c["kind"] == "email") | F.lower(c["before"]).rlike("|".join(_CUES[:_ANNOUNCE]))).alias("doubtful"))))
+
+
 class Model(NamedTuple):
     score: trees.Trees
     threshold: float
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
-    """Trees and threshold from the candidates of a bounded sample; None if those are too few or all alike."""
+    """Trees and threshold from the examples of a bounded sample; None if those are too few or all alike."""
     chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     found = candidates(strict_spans(sample, "text"), "text")
-    known = F.concat(*KINDS)
-    examples = staged(found.select("doc_id", F.explode(F.transform("loose", lambda c: F.struct(
-        c["features"].alias("features"), F.exists(known, lambda s: overlaps(s, c)).cast("double").alias("label"))))
-        .alias("example")).select("doc_id", "example.*"), "pii-examples")
-    counts = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
-    if min(counts.get(0.0, 0), counts.get(1.0, 0)) < LEAST_EXAMPLES:
+    examples = staged(found.select("doc_id", F.explode(_examples(F.concat(*KINDS), F.col("loose"))).alias("example"))
+                      .select("doc_id", "example.*"), "pii-examples")
+    right, doubtful, count = examples.agg(F.count_if(F.col("label") == 1), F.count_if("doubtful"), F.count("*")).first()
+    if min(right, count - right) < LEAST_EXAMPLES:
         return None
+    # However common loose forms are, they do not outvote the rewritten spans.
+    taught = ~F.col("doubtful") | (F.pmod(F.xxhash64("doc_id", "features"), F.lit(1000)) < 1000 * right / max(doubtful, 1))
     checked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = trees.train(examples.where(~checked).coalesce(4), TREES, DEPTH, bins=32)
+    model = trees.train(examples.where(~checked & taught).coalesce(4), TREES, DEPTH, bins=32)
     score = F.expr(trees.probability_sql(model, [f"features[{i}]" for i in range(len(_CUES) + 9)]))
-    steps = (examples.where(checked).groupBy(F.round(score, 2).alias("score"))
+    steps = (examples.where(checked & ~F.col("doubtful")).groupBy(F.round(score, 2).alias("score"))
              .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
     right = total = 0.0
     threshold = 2.0
