@@ -59,17 +59,18 @@ class Trie:
 class Automaton(dict):
     """A state of the Levenshtein automaton on the trie: nodes reached, each with the edits spent.
 
-    Maps a character to the next state, which is worked out on first use.
+    Maps a character to the next state, which is worked out on first use. ``begun``
+    is the strength of an entry that ends here after an edit, its last letter right.
     """
 
-    def __init__(self, nodes: dict[Trie, int], known: dict):
+    def __init__(self, nodes: dict[Trie, int], known: dict, begun: float = 0.0):
         super().__init__()
         reached = dict(nodes)
         for node, edits in nodes.items():
             if not edits:  # a letter of the entry left out
                 for child in node.next.values():
                     reached.setdefault(child, 1)
-        self.nodes, self.known = reached, known
+        self.nodes, self.known, self.begun = reached, known, begun
         self.stem = max((n.strength for n, e in reached.items() if not e), default=0.0)
         self.near = max((n.strength for n, e in reached.items() if e and n.length >= FUZZY_FROM), default=0.0)
 
@@ -82,22 +83,29 @@ class Automaton(dict):
                 reached.setdefault(node, 1)  # a letter too many
                 for child in node.next.values():
                     reached.setdefault(child, 1)  # another letter
-        key = frozenset((id(n), e) for n, e in reached.items())
+        begun = max((node.next[char].strength for node, edits in self.nodes.items()
+                     if edits and char in node.next and node.next[char].length >= FUZZY_FROM), default=0.0)
+        key = begun, frozenset((id(n), e) for n, e in reached.items())
         if key not in self.known:
-            self.known[key] = Automaton(reached, self.known)
+            self.known[key] = Automaton(reached, self.known, begun)
         self[char] = self.known[key]
         return self[char]
 
     def match(self, word: str) -> tuple[float, float]:
         """Strength of an entry that the word begins with, and of one that the word misses by an edit."""
-        state = self
+        return self.find(word)[:2]
+
+    def find(self, word: str) -> tuple[float, float, float]:
+        """The same two, and without them the strength of an entry that the word's beginning misses by an edit."""
+        state, begun = self, 0.0
         for char in word:
             state = state[char]
             if state.stem:
-                return state.stem, 0.0
+                return state.stem, 0.0, 0.0
             if not state.nodes:
-                return 0.0, 0.0
-        return 0.0, state.near
+                return 0.0, 0.0, begun
+            begun = max(begun, state.begun)
+        return 0.0, state.near, 0.0 if state.near else begun
 
 
 def automaton(lexicon: dict[str, float]) -> Automaton:
@@ -118,18 +126,22 @@ def features(text: str, start: Automaton) -> list[float]:
     """Counts and strengths of a text's hits by spelling and context; all 0 without a hit."""
     text = text.lower()
     words = _WORD.findall(text)
-    hits = {w: m for w in set(words) if any(m := start.match(w))}
-    out = np.zeros(9)
+    hits = {w: m for w in set(words) if any(m := start.find(w))}
+    out = np.zeros(11)
     if hits:
         for found in _WORD.finditer(text):
             if found[0] in hits:
-                exact, near = hits[found[0]]
+                exact, near, begun = hits[found[0]]
                 quoted, addressed = context(text, *found.span())
+                if begun:  # weaker evidence, with features of its own
+                    out[9] += not quoted
+                    out[10] = max(out[10], 0.0 if quoted else begun)
+                    continue
                 at = 6 if quoted else 0 if exact else 3
                 out[at] += 1
                 out[at + 1] = max(out[at + 1], exact or near)
                 out[2] += addressed and not quoted
-        out[5] = sum(1 for exact, _ in hits.values() if exact)
+        out[5] = sum(1 for exact, *_ in hits.values() if exact)
         out[8] = 1000 * (out[0] + out[3]) / len(words)
     return out.tolist()
 
