@@ -10,5 +10,8 @@
   neighbours     approximate nearest neighbours by NN-descent and graph search
   simhash        near-duplicate components of SimHash fingerprints by BK-trees
   subwords       SentencePiece encoding and decoding as a shortest path
+  lexical        ranked lexical search by a dual tree of items and documents
+  jaccard        documents that share most of their word n-grams, by prefix trees
+  alignment      where the tokens of two vocabularies line up
   jobs           each operator over the stored tables
 """

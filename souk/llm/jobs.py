@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import (credentials, exact_dedup, neighbours, packing, pii, quality, simhash, subwords, token_store,
-                      toxicity)
+from souk.llm import (alignment, credentials, exact_dedup, jaccard, lexical, neighbours, packing, pii, quality, simhash,
+                      subwords, token_store, toxicity)
 from souk.session import new_work_dir
 
 
@@ -69,3 +69,18 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def subword_ids(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SentencePiece ids and how many there are."""
     return subwords.encode(_table(spark, base, "documents")).withColumn("n_tokens", F.size("ids").cast("long"))
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, to find benchmark texts in the corpus."""
+    return lexical.best_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's group of texts that share most of their five-word runs."""
+    return jaccard.similar_documents(_table(spark, base, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How well the tokens of two vocabularies line up in every document."""
+    return alignment.alignment_report(_table(spark, base, "documents"))
