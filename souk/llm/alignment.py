@@ -37,7 +37,7 @@ _LETTERS = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: A word with the white space before it; it ends before a blank or line break, but not at rarer white space.
 _WORD = re.compile(rf"{_BLANK}*{_INK}+(?:(?![ \n]){_BLANK}+{_INK}*)*|{_BLANK}+")
 #: Characters of different words that a worker remembers at a time.
-MOST_CHARS = 1 << 22
+MOST_CHARS = 1 << 23
 #: Words of texts put out at a time.
 MOST_WORDS = 1 << 20
 
@@ -100,6 +100,7 @@ class Tokenizers:
         self.b = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(folder, PIECES))
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(at) else piece.replace(MARK, " ").encode()
                         for at, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_sizes, self.b_sizes = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
         # No piece holds a line break, so what follows one is encoded as it is, with no blank put before it.
         self.lead = len(self.b.encode("\n"))
 
@@ -110,15 +111,14 @@ class Tokenizers:
             a = [token.id for token in self.a.model.tokenize(data.decode("latin-1").translate(self.letters))]
         else:
             a = self.a.encode(word, add_special_tokens=False).ids
-        b = self.b.encode("\n" + word)[self.lead:]
+        b = self.b.encode_as_ids("\n" + word)[self.lead:]
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None
         return a, b
 
     def ends(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
         """Offsets of the bytes at which the tokens of either side end."""
-        return (list(accumulate(map(len, map(self.a_bytes.__getitem__, a)))),
-                list(accumulate(map(len, map(self.b_bytes.__getitem__, b)))))
+        return list(accumulate(map(self.a_sizes.__getitem__, a))), list(accumulate(map(self.b_sizes.__getitem__, b)))
 
 
 class Words(dict):
@@ -144,9 +144,12 @@ class Words(dict):
             return -1
         a, b = tokens
         cuts = align(*self.tokenizers.ends(a, b)).cuts
-        self.groups.append(";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}"
-                                    for (i, j), (k, m) in zip([(0, 0), *cuts], cuts)))
-        self.new_links.extend(a[i - 1] << 32 | b[j - 1] for i, j in cuts)
+        groups, i, j = [], 0, 0
+        for k, m in cuts:
+            groups.append(f"{a[i]}|{b[j]}" if k - i == m - j == 1 else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+            self.new_links.append(a[k - 1] << 32 | b[m - 1])
+            i, j = k, m
+        self.groups.append(";".join(groups))
         self.new.extend((len(a), len(b), len(cuts)))
         self.chars += len(word)
         self[word] = len(self.groups) - 1

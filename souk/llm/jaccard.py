@@ -120,17 +120,19 @@ def _prints(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _atoms(sets: DataFrame) -> DataFrame:
-    """(node, n, last, spare, atom, holders, weight): n-grams found in the same sets, more than one, put together.
+    """(node, n, last, spare, atom, weight): n-grams found in the same sets, more than one, put together.
 
+    An atom's number has that of its sets in its upper 20 bits, so that rare ones come first.
     ``sets`` has node, n and grams, the known n-grams of the set in ascending order.
     """
     grams = sets.select("node", "n", F.element_at("grams", -1).alias("last"), (F.col("n") - F.size("grams")).alias("spare"),
                         F.explode("grams").alias("gram"))
     signature = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.sum(F.xxhash64("node").bitwiseAND((1 << 40) - 1)).alias("s"),
                                            F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("x"))
-                 .where("holders > 1").select("gram", "holders", F.xxhash64("holders", "s", "x").alias("atom")))
-    return (grams.join(signature, "gram").groupBy("node", "n", "last", "spare", "atom", "holders")
-            .agg(F.count("*").alias("weight")))
+                 .where("holders > 1").select("gram", (F.shiftleft(F.least("holders", F.lit((1 << 19) - 1)), 44)
+                                                       + F.xxhash64("holders", "s", "x").bitwiseAND((1 << 44) - 1)).alias("atom")))
+    return (grams.join(signature, "gram").groupBy("node", "n", "last", "spare", "atom")
+            .agg(F.count("*").cast("int").alias("weight")))
 
 
 def _runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -153,18 +155,10 @@ class Sets(NamedTuple):
 
     @classmethod
     def of(cls, table: pa.Table) -> Sets:
-        path = table.column("path").combine_chunks()
-        path = path.chunk(0) if isinstance(path, pa.ChunkedArray) else path
-        steps = path.flatten()
-        holders, atom, weight = (steps.field(name).to_numpy() for name in ("holders", "atom", "weight"))
-        order = np.lexsort((atom, holders))
-        new = np.ones(len(order), bool)
-        new[1:] = atom[order][1:] != atom[order][:-1]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.cumsum(new) - 1
-        sizes = pc.list_value_length(path).to_numpy()
+        atoms, weights = (pc.list_flatten(table.column(name)).to_numpy() for name in ("atoms", "weights"))
+        sizes = pc.list_value_length(table.column("atoms")).to_numpy()
         return cls(*(table.column(c).to_numpy() for c in ("cell", "node", "n", "last", "spare", "group", "asks")),
-                   np.concatenate([[0], np.cumsum(sizes)]), rank, weight)
+                   np.concatenate([[0], np.cumsum(sizes)]), np.unique(atoms, return_inverse=True)[1], weights.astype(np.int64))
 
 
 class Level(NamedTuple):
@@ -286,21 +280,18 @@ def _alike(atoms: DataFrame, percent: int, hubs: bool) -> DataFrame:
     compared with one of them, that with most in common with all others: edited
     copies lie around the text they were made from.
     """
-    onwards = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("atom"))
-    paths = (atoms.withColumn("left", F.sum("weight").over(onwards)).groupBy("node", "n", "last", "spare", "group", "asks")
-             .agg(F.array_sort(F.collect_list(F.struct("holders", "atom", "weight", "left"))).alias("path")))
-    central = F.expr("aggregate(path, 0L, (s, step) -> s + step.holders * step.weight)") / F.col("n")
-    # Two sets are compared where their first common atom is, so each place needs only the atoms from there on,
-    # and none if too few n-grams are left.
-    steps = (paths.select("*", central.alias("central"), F.posexplode("path").alias("place", "step"))
-             .where((F.col("spare") > 0) | (100 * F.col("step.left") >= percent * F.col("n")))
-             .withColumn("path", F.expr("slice(path, place + 1, size(path))")))
-    mixed = (steps.groupBy(F.col("step.atom").alias("atom"))
+    # Two sets are compared where their first common atom is. Each place needs only the atoms from there on,
+    # and no set is sent where too few of its n-grams are left.
+    onwards, upto = Window.partitionBy("node").orderBy(F.desc("atom")), Window.partitionBy("node").orderBy("atom")
+    steps = (atoms.withColumn("place", F.row_number().over(upto)).withColumn("left", F.sum("weight").over(onwards))
+             .where((F.col("spare") > 0) | (100 * F.col("left") >= percent * F.col("n"))))
+    central = atoms.groupBy("node", "n").agg(F.sum(F.shiftright("atom", 44) * F.col("weight")).alias("common"))
+    mixed = (steps.join(central.select("node", (F.col("common") / F.col("n")).alias("central")), "node").groupBy("atom")
              .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("asks").alias("asked"),
                   F.max(F.struct("central", "node")).alias("hub"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
              .where("low != high and asked").select("atom", "blocks", F.col("hub.node").alias("hub")))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    rows = (steps.withColumn("atom", F.col("step.atom")).join(mixed, "atom")
+    rows = (steps.select("node", "atom", "place").join(mixed, "atom")
             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("later", F.col("node") != F.col("hub")))
     if hubs:
         rows = rows.withColumn("part", F.explode(F.when(F.col("later"), F.array("own")).otherwise(every)))
@@ -331,7 +322,12 @@ def _alike(atoms: DataFrame, percent: int, hubs: bool) -> DataFrame:
                 first = np.unique(np.stack([one, sets.group[other]]), axis=1, return_index=True)[1]
                 yield _pairs(sets.node[one[first]], sets.node[other[first]])
 
-    return (rows.select(cell.alias("cell"), "node", "n", "last", "spare", "group", "asks", "path", "later")
+    paths = (atoms.groupBy("node", "n", "last", "spare", "group", "asks")
+             .agg(F.array_sort(F.collect_list(F.struct("atom", "weight"))).alias("path"))
+             .withColumn("atoms", F.col("path.atom")).withColumn("weights", F.col("path.weight")).drop("path"))
+    onward = [F.expr(f"slice({name}, place, size({name}))").alias(name) for name in ("atoms", "weights")]
+    return (rows.select(cell.alias("cell"), "node", "place", "later").join(paths, "node")
+            .select("cell", "node", "n", "last", "spare", "group", "asks", *onward, "later")
             .repartition("cell").sortWithinPartitions("cell", "later", "node").drop("later")
             .mapInArrow(with_hub if hubs else with_all, "a long, b long"))
 
