@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from souk.session import new_work_dir
 from souk.sources.tables import SCHEMAS, table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def read_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` at ``location`` (a file or a folder of files)."""
@@ -66,6 +68,33 @@ def run(stream: DataFrame, job: str, outputs: Callable[[DataFrame, int], dict[st
     return root
 
 
+def run_ordered(stream: DataFrame, job: str, name: str, work_dir: str | None = None) -> str:
+    """Run a stream with per-key state over everything there is, and return the folder holding its output ``name``.
+
+    Micro-batches follow one another until the source has no more. Only the
+    RocksDB store keeps map state, so the stream uses it whatever the session does.
+    """
+    spark = stream.sparkSession
+    root = work_dir or new_work_dir(spark, job)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (stream.writeStream.queryName(f"{job}_{abs(hash(root)) % 10**8}").outputMode("append")
+                 .option("checkpointLocation", f"{root}/_checkpoint")
+                 .foreachBatch(lambda batch, at: batch.write.mode("overwrite").parquet(f"{root}/{name}/batch={at}"))
+                 .start())
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return root
+
+
 def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """All batches of one output, with the ``batch`` id they were written in."""
     path = f"{root}/{name}"
