@@ -1,9 +1,7 @@
-"""JSON helpers over Spark's VARIANT type.
+"""JSON helpers: a text is parsed once into a map of VARIANT values, which fields are then read from.
 
-``try_parse_json`` parses a text once into a binary variant; fields are then
-read by path without reparsing. A value counts as a JSON object only when its
-variant schema is an ``OBJECT``, so arrays, scalars, ``null`` and cut-off text
-are all told apart from objects.
+Spark's readers stop at the end of the first value and, as set by default, take
+single quotes and NaN. Here a text counts only if all of it is one JSON object.
 """
 
 from __future__ import annotations
@@ -12,21 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(col: Column) -> Column:
-    """Variant of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(col)
+def parse(text: Column, values: str = "variant") -> Column:
+    """Fields of a JSON object by name, NULL for any other text; of fields with one name the first is read.
+
+    The text is read as a field with another one after it, which is only reached if nothing is left over.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"after":"all"}')), f"object map<string,{values}>, after string",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.try_element_at(F.filter(F.array(wrapped), lambda read: read["after"] == "all"), F.lit(1))["object"]
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object; false (never NULL) otherwise."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the text was a JSON object; false (never NULL) otherwise."""
+    return v.isNotNull()
 
 
 def field(v: Column, name: str, dtype: str = "string") -> Column:
-    """Field ``name`` of a JSON object cast to ``dtype``; NULL when missing or not castable."""
-    return F.try_variant_get(v, f"$.{name}", dtype)
+    """Field ``name`` cast to ``dtype``; NULL when missing or not castable."""
+    return F.try_variant_get(v[name], "$", dtype)
 
 
 def field_is_string(v: Column, name: str) -> Column:
     """True when field ``name`` holds a JSON string."""
-    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")) == "STRING", F.lit(False))
+    return F.coalesce(F.schema_of_variant(v[name]) == "STRING", F.lit(False))
