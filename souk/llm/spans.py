@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Characters kept from before a match.
 CONTEXT = 24
+#: Matches whose places are counted together.
+BLOCK = 256
 SPAN = "struct<start: int, end: int, kind: string, text: string, before: string>"
 
 
@@ -24,8 +26,8 @@ def find_spans(rows: DataFrame, text: str, kind: str, pattern: str, keep: Callab
     it has a match and once if it has none.
     """
     rows = rows.withColumn("_hits", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    pairs = F.arrays_zip(F.col("_hits").alias("hit"),
-                         F.slice(F.split(text, pattern, -1), F.lit(1), F.size("_hits")).alias("gap"))
+    rows = rows.withColumn("_pairs", F.arrays_zip(F.col("_hits").alias("hit"), F.slice(
+        F.split(text, pattern, -1), F.lit(1), F.size("_hits")).alias("gap")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -36,8 +38,17 @@ def find_spans(rows: DataFrame, text: str, kind: str, pattern: str, keep: Callab
         return F.struct(end.alias("at"),
                         F.when(keep(hit), F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(pairs, start, add, lambda state: state["found"])
-    return rows.withColumn(kind, F.when(F.size("_hits") > 0, found).otherwise(F.array().cast(f"array<{SPAN}>"))).drop("_hits")
+    # Appending copies an array, so places are first counted within blocks of matches and then moved.
+    blocks = F.transform(F.sequence(F.lit(1), F.size("_pairs"), F.lit(BLOCK)),
+                         lambda first: F.aggregate(F.slice("_pairs", first, F.lit(BLOCK)), start, add))
+    rows = rows.withColumn("_blocks", F.when(F.size("_pairs") > 0, blocks))
+    offsets = F.aggregate("_blocks", F.array(F.lit(0)), lambda ends, block: F.array_append(ends, F.element_at(ends, -1) + block["at"]))
+    move = lambda span, by: F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"),
+                                     *(span[name].alias(name) for name in ("kind", "text", "before")))
+    moved = F.flatten(F.zip_with("_blocks", F.slice(offsets, F.lit(1), F.size("_blocks")),
+                                 lambda block, by: F.transform(block["found"], lambda span: move(span, by))))
+    found = F.when(F.size("_pairs") > BLOCK, moved).when(F.size("_pairs") > 0, F.element_at("_blocks", 1)["found"])
+    return rows.withColumn(kind, F.coalesce(found, F.array().cast(f"array<{SPAN}>"))).drop("_hits", "_pairs", "_blocks")
 
 
 def in_order(spans: Column, kinds: list[str]) -> Column:
