@@ -273,12 +273,13 @@ def _pairs(a, b) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _alike(atoms: DataFrame, percent: int, hubs: bool) -> DataFrame:
+def _alike(atoms: DataFrame, percent: int, hubs: bool, known: bool = False) -> DataFrame:
     """Pairs (a, b) of sets in different groups that can be alike enough; a is one that asks.
 
     ``atoms`` has columns group and asks. With ``hubs``, each set of an atom is only
     compared with one of them, that with most in common with all others: edited
-    copies lie around the text they were made from.
+    copies lie around the text they were made from. With ``known``, only so many
+    pairs come out that each set with a partner is in one of them.
     """
     # Two sets are compared where their first common atom is. Each place needs only the atoms from there on,
     # and no set is sent where too few of its n-grams are left.
@@ -318,8 +319,10 @@ def _alike(atoms: DataFrame, percent: int, hubs: bool) -> DataFrame:
             asking = np.flatnonzero(sets.asks)
             for start in range(0, len(asking), QUERIES):
                 one, other = search_trie(sets, roots, levels, asking[start:start + QUERIES], percent)
-                # One link to each other group joins them as well as all do.
-                first = np.unique(np.stack([one, sets.group[other]]), axis=1, return_index=True)[1]
+                if known:
+                    first = np.union1d(*(np.unique(side, return_index=True)[1] for side in (one, other)))
+                else:  # one link to each other group joins them as well as all do
+                    first = np.unique(np.stack([one, sets.group[other]]), axis=1, return_index=True)[1]
                 yield _pairs(sets.node[one[first]], sets.node[other[first]])
 
     paths = (atoms.groupBy("node", "n", "last", "spare", "group", "asks")
@@ -366,11 +369,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     atoms = staged(_atoms(nodes), "atoms")
     near = staged(_ends(_alike(alone(atoms), percent, True)), "near")
     asking = alone(atoms).drop("asks").join(near.withColumn("known", F.lit(True)), "node", "left").withColumn("asks", F.col("known").isNull()).drop("known")
-    near = near.union(staged(_ends(_alike(asking, percent, False)), "near")).distinct()
+    near = near.union(staged(_ends(_alike(asking, percent, False, known=True)), "near")).distinct()
     chosen = staged(near.join(nodes.select("node", "key"), "node"), "chosen")
     # The whole sets of those few decide.
     texts = docs.select(_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["node"])
-    atoms = alone(staged(_atoms(_whole_sets(texts, words)), "atoms"))
+    atoms = alone(staged(_atoms(staged(_whole_sets(texts, words), "whole")), "atoms"))
     links = staged(_alike(atoms, percent, True), "linked")
     joined = atoms.join(components(links), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     roots = components(links.union(staged(_alike(joined, percent, False), "linked")))
