@@ -65,3 +65,20 @@ SELECT p.user_id, p.item_id, EXISTS (SELECT 1 FROM item_saved s WHERE s.user_id
 FROM (SELECT DISTINCT user_id, item_id FROM user_activity
       WHERE activity_type = 'view_item' AND user_id IS NOT NULL AND item_id IS NOT NULL) p
 """
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly retention of each cohort of new users."""
+    t = Tables(spark, base)
+    return act.user_retention(t.user_accounts, t.user_activity)
+
+
+USER_RETENTION_SQL = """
+WITH joined AS (SELECT user_id, CAST(date_trunc('month', created_at) AS DATE) AS cohort FROM user_accounts WHERE created_at IS NOT NULL),
+active AS (SELECT cohort, CAST(date_trunc('month', a.created_at) AS DATE) AS month, count(DISTINCT user_id) AS active
+           FROM joined JOIN user_activity a USING (user_id) WHERE a.created_at IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT cohort, count(*) AS users FROM joined GROUP BY 1),
+spans AS (SELECT cohort, users, unnest(generate_series(cohort, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS month FROM cohorts)
+SELECT s.cohort, CAST(s.month AS DATE) AS month, s.users, coalesce(a.active, 0) AS active
+FROM spans s LEFT JOIN active a ON a.cohort = s.cohort AND a.month = s.month
+"""
