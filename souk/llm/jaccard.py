@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.llm.common import staged
+from souk.llm.common import brief_shuffles, staged
 from souk.llm.components import components
 
 WORDS, PERCENT = 5, 80
@@ -125,14 +125,14 @@ def _atoms(sets: DataFrame) -> DataFrame:
     An atom's number has that of its sets in its upper 20 bits, so that rare ones come first.
     ``sets`` has node, n and grams, the known n-grams of the set in ascending order.
     """
-    grams = sets.select("node", "n", F.element_at("grams", -1).alias("last"), (F.col("n") - F.size("grams")).alias("spare"),
-                        F.explode("grams").alias("gram"))
-    signature = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.sum(F.xxhash64("node").bitwiseAND((1 << 40) - 1)).alias("s"),
-                                           F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("x"))
+    # Only the n-gram and its set travel with each n-gram; what is known of the set joins its few atoms.
+    grams = sets.select("node", F.explode("grams").alias("gram"))
+    signature = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"))
                  .where("holders > 1").select("gram", (F.shiftleft(F.least("holders", F.lit((1 << 19) - 1)), 44)
-                                                       + F.xxhash64("holders", "s", "x").bitwiseAND((1 << 44) - 1)).alias("atom")))
-    return (grams.join(signature, "gram").groupBy("node", "n", "last", "spare", "atom")
-            .agg(F.count("*").cast("int").alias("weight")))
+                                                       + F.xxhash64("holders", "who").bitwiseAND((1 << 44) - 1)).alias("atom")))
+    weights = grams.join(signature, "gram").groupBy("node", "atom").agg(F.count("*").cast("int").alias("weight"))
+    about = sets.select("node", "n", F.element_at("grams", -1).alias("last"), (F.col("n") - F.size("grams")).alias("spare"))
+    return about.join(weights, "node")
 
 
 def _runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -361,22 +361,23 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     ids there are null. Null, empty and blank texts have no n-grams and link with
     nothing. Rows that repeat an id each get a row. An empty table gives no rows.
     """
-    prints = staged(_prints(docs, words, percent), "jaccard")
-    nodes = prints.where("n > 0").groupBy("node", "n").agg(F.min("key").alias("key"), F.min("doc_id").alias("least"),
-                                                           F.first("grams").alias("grams"))
-    alone = lambda atoms: atoms.withColumn("group", F.col("node")).withColumn("asks", F.lit(True))
-    # Which sets can have a partner at all, as far as their first n-grams tell.
-    atoms = staged(_atoms(nodes), "atoms")
-    near = staged(_ends(_alike(alone(atoms), percent, True)), "near")
-    asking = alone(atoms).drop("asks").join(near.withColumn("known", F.lit(True)), "node", "left").withColumn("asks", F.col("known").isNull()).drop("known")
-    near = near.union(staged(_ends(_alike(asking, percent, False, known=True)), "near")).distinct()
-    chosen = staged(near.join(nodes.select("node", "key"), "node"), "chosen")
-    # The whole sets of those few decide.
-    texts = docs.select(_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["node"])
-    atoms = alone(staged(_atoms(staged(_whole_sets(texts, words), "whole")), "atoms"))
-    links = staged(_alike(atoms, percent, True), "linked")
-    joined = atoms.join(components(links), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
-    roots = components(links.union(staged(_alike(joined, percent, False), "linked")))
+    with brief_shuffles(docs.sparkSession):
+        prints = staged(_prints(docs, words, percent), "jaccard")
+        nodes = prints.where("n > 0").groupBy("node", "n").agg(F.min("key").alias("key"), F.min("doc_id").alias("least"),
+                                                               F.first("grams").alias("grams"))
+        alone = lambda atoms: atoms.withColumn("group", F.col("node")).withColumn("asks", F.lit(True))
+        # Which sets can have a partner at all, as far as their first n-grams tell.
+        atoms = staged(_atoms(nodes), "atoms")
+        near = staged(_ends(_alike(alone(atoms), percent, True)), "near")
+        asking = alone(atoms).drop("asks").join(near.withColumn("known", F.lit(True)), "node", "left").withColumn("asks", F.col("known").isNull()).drop("known")
+        near = near.union(staged(_ends(_alike(asking, percent, False, known=True)), "near")).distinct()
+        chosen = staged(near.join(nodes.select("node", "key"), "node"), "chosen")
+        # The whole sets of those few decide.
+        texts = docs.select(_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["node"])
+        atoms = alone(staged(_atoms(staged(_whole_sets(texts, words), "whole")), "atoms"))
+        links = staged(_alike(atoms, percent, True), "linked")
+        joined = atoms.join(components(links), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+        roots = components(links.union(staged(_alike(joined, percent, False), "linked")))
     rooted = nodes.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
     return prints.join(named, "node", "left").select(
