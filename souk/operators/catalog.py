@@ -155,6 +155,48 @@ def browse_listings(items: DataFrame, images: DataFrame, skip: int = 0, limit: i
     return _page_cards(matching, images, skip, limit).withColumn("total", total)
 
 
+def card_directory(items: DataFrame, images: DataFrame, **filters) -> DataFrame:
+    """Where the cards of a search lie: ``(hour, cards)``, the hour of ``created_at`` as text.
+
+    One row per hour, whatever the number of listings. Store it next to the
+    tables and hand it to ``deep_page`` for each page.
+    """
+    shown = thumbnails(images).groupBy("item_id").agg(F.count(F.lit(1)).alias("_shown"))
+    return (items.where(filter_predicate(**filters)).select("item_id", _hour().alias("hour"))
+            .join(shown, "item_id", "left")
+            .groupBy("hour").agg(F.sum(F.coalesce("_shown", F.lit(1))).alias("cards")))
+
+
+def _hour() -> Column:
+    return F.substring(F.col("created_at").cast("string"), 1, 13)
+
+
+def deep_page(items: DataFrame, images: DataFrame, directory: DataFrame, skip: int, limit: int = 20,
+              **filters) -> DataFrame:
+    """The cards at positions skip+1..skip+limit of a search, at about the same cost for any ``skip``.
+
+    ``directory`` is that of ``card_directory`` for the same filters. It tells
+    which hours the page lies in, and only their listings are sorted.
+    """
+    skip, limit = max(0, int(skip)), max(0, min(int(limit), MAX_PAGE))
+    newest_first = Window.orderBy(F.col("hour").desc_nulls_first())
+    # The window holds one narrow row per hour; at most ``limit`` hours come back.
+    hours = (directory.withColumn("_end", F.sum("cards").over(newest_first))
+             .where((F.col("_end") > skip) & (F.col("_end") - F.col("cards") < skip + limit))
+             .select("hour", (F.col("_end") - F.col("cards")).alias("before")).collect())
+    named = sorted(row.hour for row in hours if row.hour is not None)
+    inside = F.lit(False)
+    if named:
+        first, last = (F.lit(f"{hour}:00:00").cast("timestamp_ntz") for hour in (named[0], named[-1]))
+        inside = (F.col("created_at") >= first) & (F.col("created_at") < last + F.expr("INTERVAL 1 HOUR"))
+    if len(named) < len(hours):
+        inside = inside | F.col("created_at").isNull()
+    page = items.where(filter_predicate(**filters) & inside)
+    thumbs = thumbnails(images).join(page.select("item_id"), "item_id", "left_semi")
+    return (_card_select(page.join(thumbs, "item_id", "left")).orderBy(*card_order())
+            .offset(skip - min((row.before for row in hours), default=skip)).limit(limit))
+
+
 def home_pool(items: DataFrame, images: DataFrame, pool: int = 120) -> DataFrame:
     """The first ``pool`` cards of an unfiltered browse, numbered 1.. as ``pool_rank``."""
     cards = _page_cards(active(items).select("item_id", "title", "price", "category", "condition",

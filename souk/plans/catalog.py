@@ -295,3 +295,20 @@ SELECT k.user_id, u.user_id IS NOT NULL AS found, u.name, u.email, u.city, u.sta
 FROM (SELECT DISTINCT buyer_id AS user_id FROM contact_requests WHERE buyer_id IS NOT NULL) k
 LEFT JOIN user_accounts u ON u.user_id = k.user_id
 """
+
+
+def deep_listing_page(spark: SparkSession, base: str) -> DataFrame:
+    """Cards 501 to 520 of all active listings, found through the number of cards per hour."""
+    t = Tables(spark, base)
+    directory = cat.card_directory(t.marketplace_items, t.item_images)
+    return cat.deep_page(t.marketplace_items, t.item_images, directory, skip=500, limit=20)
+
+
+DEEP_LISTING_PAGE_SQL = """
+SELECT m.item_id, title, CAST(price AS DOUBLE) AS price, category, condition, city, state, views_count, saves_count,
+       m.created_at, g.image_url AS thumbnail
+FROM marketplace_items m LEFT JOIN item_images g ON g.item_id = m.item_id AND g.is_thumbnail
+WHERE m.is_active
+ORDER BY m.created_at DESC NULLS FIRST, m.item_id, thumbnail NULLS FIRST
+LIMIT 20 OFFSET 500
+"""

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import listings as ls
+from souk.session import new_work_dir
+from souk.sources.snapshots import create_snapshot, read_snapshot, update_snapshot
 from souk.sources.tables import Tables
 
+#: Buckets of the stored listings; a table of billions needs thousands.
+LISTING_BUCKETS = 16
+
 _ROW_COLUMNS = ("seq",) + ls.LISTING_COLUMNS
 
 
@@ -83,6 +88,19 @@ FROM marketplace_items m LEFT JOIN g ON g.item_id = m.item_id
 """
 
 
+def patch_stored_listings(spark: SparkSession, base: str) -> DataFrame:
+    """The listings table after the same edits, kept in key buckets of which only the edited ones are rewritten."""
+    t = Tables(spark, base)
+    stored = new_work_dir(spark, "listings")
+    create_snapshot(t.marketplace_items, stored, "item_id", LISTING_BUCKETS)
+    update_snapshot(t.listing_changes.where("op = 'patch'"), stored,
+                    lambda changes, items: ls.patch_listings(changes, items)["items"], "edits")
+    return read_snapshot(spark, stored)
+
+
+PATCH_STORED_LISTINGS_SQL = PATCH_LISTINGS_SQL
+
+
 def delete_cascade(spark: SparkSession, base: str) -> DataFrame:
     """What each table loses when sellers' valid deletes cascade."""
     return delete_cascade_outputs(spark, base)["report"]
