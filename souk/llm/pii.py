@@ -21,8 +21,6 @@ from souk.llm.common import staged, whole_text
 from souk.llm.spans import SPAN, as_text, find_spans, in_order, overlaps
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Documents whose candidates train the trees, at most.
-TRAINING_ROWS = 10_000
 #: Fewer rewritten spans or unconfirmed candidates than this teach nothing.
 LEAST_EXAMPLES = 30
 TREES, DEPTH = 10, 3
@@ -116,23 +114,25 @@ class Model(NamedTuple):
     threshold: float
 
 
-def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
-    """Trees and threshold from the examples of a bounded sample; None if those are too few or all alike."""
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    found = candidates(strict_spans(sample, "text"), "text")
-    examples = staged(found.select("doc_id", F.explode(_examples(F.concat(*KINDS), F.col("loose"))).alias("example"))
-                      .select("doc_id", "example.*"), "pii-examples")
-    right, doubtful, count = examples.agg(F.count_if(F.col("label") == 1), F.count_if("doubtful"), F.count("*")).first()
+def train(docs: DataFrame) -> Model | None:
+    """Trees and threshold from the examples of all documents; None if those are too few or all alike.
+
+    Examples with the same features count as one row with a weight, however many documents there are.
+    """
+    checked = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = candidates(strict_spans(docs.select(checked.alias("checked"), whole_text().alias("text")), "text"), "text")
+    examples = staged(found.select("checked", F.explode(_examples(F.concat(*KINDS), F.col("loose"))).alias("example"))
+                      .groupBy("checked", "example.features", "example.label", "example.doubtful").agg(F.count("*").alias("n")), "pii-examples")
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    right, doubtful, count = examples.agg(total(F.col("label") == 1), total(F.col("doubtful")), total(F.lit(True))).first()
     if min(right, count - right) < LEAST_EXAMPLES:
         return None
     # However common loose forms are, they do not outvote the rewritten spans.
-    taught = ~F.col("doubtful") | (F.pmod(F.xxhash64("doc_id", "features"), F.lit(1000)) < 1000 * right / max(doubtful, 1))
-    checked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = trees.train(examples.where(~checked & taught).coalesce(4), TREES, DEPTH, bins=32)
+    weight = F.col("n") * F.when(F.col("doubtful"), F.least(F.lit(1.0), F.lit(right / max(doubtful, 1)))).otherwise(1.0)
+    model = trees.train(examples.where("not checked").withColumn("weight", weight), TREES, DEPTH, bins=32)
     score = F.expr(trees.probability_sql(model, [f"features[{i}]" for i in range(len(_CUES) + 9)]))
-    steps = (examples.where(checked & ~F.col("doubtful")).groupBy(F.round(score, 2).alias("score"))
-             .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
+    steps = (examples.where("checked and not doubtful").groupBy(F.round(score, 2).alias("score"))
+             .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all")).orderBy(F.desc("score")).collect())
     right = total = 0.0
     threshold = 2.0
     for step in steps:

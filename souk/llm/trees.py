@@ -26,11 +26,17 @@ class Trees(NamedTuple):
 def train(rows: DataFrame, trees: int, depth: int, bins: int = 64) -> Trees:
     """Boost ``trees`` trees on rows of (features array<double>, label 0.0 or 1.0).
 
-    Spark's trainer splits on histograms of ``bins`` buckets per feature.
+    A column weight, if there is one, says how many examples a row stands for. Spark's
+    trainer splits on histograms of ``bins`` buckets per feature.
     """
     spark = rows.sparkSession
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=0.2, minInstancesPerNode=5, seed=7).fit(
-        rows.select(array_to_vector("features").alias("features"), "label"))
+    trainer = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=0.2, minInstancesPerNode=5, seed=7)
+    columns = [array_to_vector("features").alias("features"), "label"]
+    if "weight" in rows.columns:
+        total = rows.agg(F.sum("weight")).first()[0]
+        trainer.setWeightCol("weight").setMinInstancesPerNode(1).setMinWeightFractionPerNode(min(0.49, 5 / total))
+        columns.append("weight")
+    model = trainer.fit(rows.select(*columns))
     path = f"{new_work_dir(spark, 'trees')}/model"
     model.write().save(path)
     weight = spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "metadata", "weight").drop("metadata")
