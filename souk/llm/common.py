@@ -61,17 +61,11 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
-    """(doc_id, text, label double) of at most ``rows`` labelled documents that are not held out.
-
-    The rows are those with the smallest hash of their id, so the sample is the
-    same on every run. It is bounded, and so are the ids that are broadcast.
-    """
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(target).isNotNull() & ~held_out())
-              .groupBy("doc_id").agg(F.max(target).cast("double").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return (docs.select("doc_id", whole_text().alias("text"))
-            .join(F.broadcast(chosen), "doc_id"))
+def labelled_documents(docs: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+    """(doc_id, text, label double) of all labelled documents that are not held out."""
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col(target).isNotNull() & ~held_out())
+             .groupBy("doc_id").agg(F.max(target).cast("double").alias("label")))
+    return docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
 
 
 def row_key(docs: DataFrame, text: str = "text"):

@@ -1,7 +1,6 @@
 """Document quality by histogram gradient-boosted trees over document statistics.
 
-Spark trains the trees on a bounded sample of labelled documents; flattened into
-arrays, they score each Arrow batch with a few numpy steps per tree level.
+Spark trains the trees on all labelled documents; flattened into arrays, they score each Arrow batch with a few numpy steps per tree level.
 """
 
 from __future__ import annotations
@@ -16,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from souk.llm import trees
-from souk.llm.common import held_out, labelled_sample, staged, whole_text
+from souk.llm.common import held_out, labelled_documents, staged, whole_text
 
-#: Labelled documents the trees are trained on, at most.
-TRAINING_ROWS = 12_000
 TREES, DEPTH = 25, 4
 
 _LOWER = bytes(range(97, 123))
@@ -47,11 +44,11 @@ def statistics(text: str) -> list[float]:
             sum(n for word, n in seen.items() if len(word) == 1) / total]
 
 
-def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int = TRAINING_ROWS) -> trees.Trees | None:
+def train(docs: DataFrame, labels: DataFrame, target: str = "quality") -> trees.Trees | None:
     """Trees that tell label 1 from 0, or None when the labelled rows do not hold both."""
     measure = F.udf(statistics, "array<double>", useArrow=True)
-    sample = staged(labelled_sample(docs, labels, target, rows).select(measure("text").alias("features"), "label"),
-                    "quality-sample").coalesce(4)
+    sample = staged(labelled_documents(docs, labels, target).select(measure("text").alias("features"), "label"),
+                    "quality-labels").coalesce(32)
     if sample.select("label").distinct().count() < 2:
         return None
     return trees.train(sample, TREES, DEPTH)

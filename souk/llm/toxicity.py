@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from souk.llm import trees
-from souk.llm.common import held_out, labelled_sample, staged, whole_text
+from souk.llm.common import held_out, labelled_documents, staged, whole_text
 
-#: Labelled documents the lexicon and the trees are learned from, at most.
-TRAINING_ROWS = 12_000
 TREES, DEPTH = 15, 3
 #: Stems are this many characters long.
 SHORTEST, LONGEST = 4, 14
 #: A stem must be in this many toxic documents, after this many different words, and this much likelier there.
 LEAST_DOCUMENTS, LEAST_SURROUNDINGS, LEAST_RATIO = 5, 4, 20.0
+#: Of many toxic documents, a stem must be in this share; so many different words before it are varied enough however common it is.
+LEAST_SHARE, VARIED = 0.004, 150
 #: Entries shorter than this must be spelled right.
 FUZZY_FROM = 5
+#: Words whose stems a task remembers.
+MOST_WORDS = 1 << 18
 #: Characters on each side of a hit that decide its context.
 WINDOW = 60
 
@@ -158,27 +160,39 @@ def _stems(word: str) -> list[str]:
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Stems and their strength, the logarithm of how much likelier a toxic document has them.
 
-    ``sample`` has text and label and is bounded. A stem must follow several
+    ``sample`` has text and label. A stem must follow several
     different words, so that passages copied between documents teach nothing.
     """
-    def count(batches):
-        for batch in batches:
-            seen: dict[float, Counter] = {0.0: Counter(), 1.0: Counter()}
-            for text, label in zip(batch["text"], batch["label"]):
-                seen[label].update({s for w in set(_WORD.findall(text.lower())) for s in _stems(w)})
-            yield pd.DataFrame([(stem, seen[1.0][stem], seen[0.0][stem]) for stem in seen[0.0].keys() | seen[1.0].keys()],
-                               columns=["stem", "toxic", "clean"])
-
-    sizes = {row["label"]: row["count"] for row in sample.dropDuplicates(["text"]).groupBy("label").count().collect()}
+    distinct = staged(sample.select("text", "label").dropDuplicates(["text"]), "toxicity-texts")
+    sizes = {row["label"]: row["count"] for row in distinct.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
     if not toxic or not clean:
         return {}
-    ratio = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
-    candidates = {row["stem"]: (row["toxic"], row["ratio"]) for row in
-                  sample.dropDuplicates(["text"]).select("text", "label")
-                  .mapInPandas(count, "stem string, toxic long, clean long")
-                  .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                  .withColumn("ratio", ratio).where((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO)).collect()}
+
+    def holders(label: float, only: set[str] | None = None) -> dict[str, int]:
+        """How many documents with this label have a stem: of those in ``only``, or of all that enough documents have."""
+        def count(batches):
+            known: dict[str, list[str]] = {}
+            for batch in batches:
+                seen: Counter = Counter()
+                for text in batch["text"]:
+                    words = set(_WORD.findall(text.lower()))
+                    for word in words:
+                        if word not in known:
+                            known[word] = [s for s in _stems(word) if only is None or s in only]
+                    seen.update({s for w in words for s in known[w]})
+                    if len(known) > MOST_WORDS:
+                        known.clear()
+                yield pd.DataFrame(seen.items(), columns=["stem", "holders"])
+
+        found = (distinct.where(F.col("label") == label).select("text").mapInPandas(count, "stem string, holders long")
+                 .groupBy("stem").agg(F.sum("holders").alias("holders")))
+        return dict(found.where(F.col("holders") >= (max(LEAST_DOCUMENTS, LEAST_SHARE * toxic) if only is None else 1)).collect())
+
+    common = holders(1.0)
+    elsewhere = holders(0.0, set(common))
+    ratio = {stem: (n / toxic) / ((elsewhere.get(stem, 0) + 0.5) / clean) for stem, n in common.items()}
+    candidates = {stem: (n, ratio[stem]) for stem, n in common.items() if ratio[stem] >= LEAST_RATIO}
     # Of a stem and its continuations keep the longest that still covers nearly all of its documents.
     chosen = set()
     for stem in candidates:
@@ -199,12 +213,12 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     varied = (sample.where("label = 1").select("text").mapInPandas(surroundings, "stem string, before string")
               .distinct().groupBy("stem").count().collect())
     return {stem: float(np.log(candidates[stem][1])) for stem, n in varied
-            if n >= max(LEAST_SURROUNDINGS, 0.5 * candidates[stem][0])}
+            if n >= max(LEAST_SURROUNDINGS, min(VARIED, 0.5 * candidates[stem][0]))}
 
 
-def train(docs: DataFrame, labels: DataFrame, target: str = "toxic", rows: int = TRAINING_ROWS) -> Model:
-    """Lexicon and judge from a bounded sample of labelled documents that are not held out."""
-    sample = staged(labelled_sample(docs, labels, target, rows), "toxicity-sample")
+def train(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> Model:
+    """Lexicon and judge from all labelled documents that are not held out."""
+    sample = staged(labelled_documents(docs, labels, target), "toxicity-sample")
     lexicon = learn_lexicon(sample)
     if not lexicon:
         return Model({}, None)
@@ -215,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "toxic", rows: int =
         for texts in batches:
             yield texts.map(lambda text: features(text, start))
 
-    measured = staged(sample.select(measure("text").alias("features"), "label"), "toxicity-features").coalesce(4)
+    measured = staged(sample.select(measure("text").alias("features"), "label"), "toxicity-features").coalesce(32)
     return Model(lexicon, trees.train(measured, TREES, DEPTH))
 
 
