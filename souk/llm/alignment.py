@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
 from array import array
 from bisect import bisect_left
 from itertools import accumulate
@@ -36,10 +37,10 @@ _BLANK, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _LETTERS = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: A word with the white space before it; it ends before a blank or line break, but not at rarer white space.
 _WORD = re.compile(rf"{_BLANK}*{_INK}+(?:(?![ \n]){_BLANK}+{_INK}*)*|{_BLANK}+")
-#: Characters of different words that a worker remembers at a time.
-MOST_CHARS = 1 << 23
+#: Memory that the words of a worker may take before it forgets them, and what one takes beside its two strings.
+MOST_BYTES, WORD_BYTES = 3 << 26, 160
 #: Words of texts put out at a time.
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 17
 
 
 def ranks(short: list[int], long: list[int]) -> list[int]:
@@ -131,14 +132,20 @@ class Words(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.chars = 0
+        self.bytes = 0
         self.groups: list[str] = []
         self.new, self.new_links = array("q"), array("q")
         self.sizes = np.zeros((0, 3), np.int64)
         self.links = np.zeros(0, np.int64)
 
+    def trim(self) -> None:
+        """Forget all words if they take more memory than they may; places handed out before are void then."""
+        if self.bytes > MOST_BYTES:
+            self.forget()
+
     def __missing__(self, word: str) -> int:
         tokens = self.tokenizers.tokens(word)
+        self.bytes += sys.getsizeof(word) + WORD_BYTES
         if tokens is None:
             self[word] = -1
             return -1
@@ -151,7 +158,7 @@ class Words(dict):
             i, j = k, m
         self.groups.append(";".join(groups))
         self.new.extend((len(a), len(b), len(cuts)))
-        self.chars += len(word)
+        self.bytes += sys.getsizeof(self.groups[-1])
         self[word] = len(self.groups) - 1
         return len(self.groups) - 1
 
@@ -239,10 +246,10 @@ def linked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
                 if size > MOST_WORDS:
                     yield rows(ids, held)
                     ids, held, size = [], [], 0
-                    if known.chars > MOST_CHARS:
-                        known.forget()
+                    known.trim()
             if ids:
                 yield rows(ids, held)
+                known.trim()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -126,6 +127,18 @@ def test_ranks_count_smaller_values():
         assert alignment.ranks(short, long) == [sum(v < x for v in long) for x in short]
 
 
+def test_remembered_words_are_bounded_by_their_memory(monkeypatch):
+    known = alignment.Words(alignment.Tokenizers())
+    for i in range(500):  # many short texts
+        known.places(f"lot{i} 部{i}")
+    assert known.bytes > sum(map(sys.getsizeof, [*known, *known.groups]))
+    known.trim()
+    assert len(known) == 1000
+    monkeypatch.setattr(alignment, "MOST_BYTES", known.bytes - 1)
+    known.trim()
+    assert not known and not known.groups and not known.bytes
+
+
 def test_alignment_equals_whole_texts(spark):
     texts = _variants(9)[:40] + ODD + ["don't stop; it's 12:30"]
     docs = _documents(spark, texts)
