@@ -61,11 +61,16 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, target: str) -> DataFrame:
-    """(doc_id, text, label double) of all labelled documents that are not held out."""
+def with_labels(rows: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+    """The rows of all labelled documents that are not held out, with a column label (double)."""
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(target).isNotNull() & ~held_out())
              .groupBy("doc_id").agg(F.max(target).cast("double").alias("label")))
-    return docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
+    return rows.join(known, "doc_id")
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+    """(doc_id, text, label double) of all labelled documents that are not held out."""
+    return with_labels(docs.select("doc_id", whole_text().alias("text")), labels, target)
 
 
 def row_key(docs: DataFrame, text: str = "text"):

@@ -1,6 +1,7 @@
 """Document quality by histogram gradient-boosted trees over document statistics.
 
-Spark trains the trees on all labelled documents; flattened into arrays, they score each Arrow batch with a few numpy steps per tree level.
+Each text is read and measured once. Spark trains the trees on the statistics of all labelled documents; flattened into
+arrays, they score each Arrow batch of statistics with a few numpy steps per tree level.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from souk.llm import trees
-from souk.llm.common import held_out, labelled_documents, staged, whole_text
+from souk.llm.common import held_out, staged, whole_text, with_labels
 
 TREES, DEPTH = 25, 4
 
@@ -44,25 +45,28 @@ def statistics(text: str) -> list[float]:
             sum(n for word, n in seen.items() if len(word) == 1) / total]
 
 
-def train(docs: DataFrame, labels: DataFrame, target: str = "quality") -> trees.Trees | None:
-    """Trees that tell label 1 from 0, or None when the labelled rows do not hold both."""
-    measure = F.udf(statistics, "array<double>", useArrow=True)
-    sample = staged(labelled_documents(docs, labels, target).select(measure("text").alias("features"), "label"),
-                    "quality-labels").coalesce(32)
+def measured(docs: DataFrame) -> DataFrame:
+    """(doc_id, features): the statistics of every document's whole text."""
+    return docs.select("doc_id", F.udf(statistics, "array<double>", useArrow=True)(whole_text()).alias("features"))
+
+
+def train(rows: DataFrame, labels: DataFrame, target: str = "quality") -> trees.Trees | None:
+    """Trees that tell label 1 from 0 by the features of ``rows``, or None when the labelled rows do not hold both."""
+    sample = staged(with_labels(rows, labels, target).select("features", "label"), "quality-labels").coalesce(32)
     if sample.select("label").distinct().count() < 2:
         return None
     return trees.train(sample, TREES, DEPTH)
 
 
-def quality_score(model: trees.Trees | None, text: str | Column = "text") -> Column:
-    """Probability that a text has label 1; 0.5 for every text without a model."""
+def quality_score(model: trees.Trees | None, features: str | Column = "features") -> Column:
+    """Probability that a text with these statistics has label 1; 0.5 for every text without a model."""
     @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        if model is None:
-            return pd.Series(0.5, index=texts.index)
-        return pd.Series(trees.probability(model, np.array([statistics(t) for t in texts])), index=texts.index)
+    def score(rows: pd.Series) -> pd.Series:
+        if model is None or rows.empty:
+            return pd.Series(0.5, index=rows.index)
+        return pd.Series(trees.probability(model, np.vstack(rows)), index=rows.index)
 
-    return score(text)
+    return score(features)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -74,7 +78,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     ignored; of contradicting labels the highest counts. Held-out documents,
     and those with a null id, never teach the model.
     """
-    model = train(docs, labels)
-    return (docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
-                        quality_score(model, whole_text()).alias("score"))
+    rows = staged(measured(docs), "quality-features")
+    return (rows.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+                        quality_score(train(rows, labels)).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
