@@ -24,10 +24,10 @@ FEATURES, DIMENSIONS = 1 << 15, 64
 SPARE, STEPS, TEXTS = 16, 4, 512
 
 
-def _features(corpus: DataFrame) -> DataFrame:
-    """(item_id, features) with the feature of each word; case and white space make no difference."""
+def _features(corpus: DataFrame, *kept: str) -> DataFrame:
+    """(item_id, features) with the feature of each word, and the columns ``kept``; case and white space make no difference."""
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return corpus.select("item_id", F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(FEATURES)).cast("int")).alias("features"))
+    return corpus.select("item_id", F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(FEATURES)).cast("int")).alias("features"), *kept)
 
 
 def _texts(batch: pa.RecordBatch):
@@ -98,8 +98,8 @@ def train_encoder(corpus: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     return spark.createDataFrame(rows, "feature int, vector array<float>")
 
 
-def encode_texts(corpus: DataFrame, encoder: DataFrame) -> DataFrame:
-    """(item_id, embedding) of unit length; texts without a known word share one fixed vector."""
+def encode_texts(corpus: DataFrame, encoder: DataFrame, *kept: str) -> DataFrame:
+    """(item_id, embedding) of unit length, and the columns ``kept``; texts without a known word share one fixed vector."""
     rows = encoder.collect()
     vectors = np.zeros((FEATURES, len(rows[0].vector) if rows else DIMENSIONS))
     for feature, vector in rows:
@@ -116,10 +116,11 @@ def encode_texts(corpus: DataFrame, encoder: DataFrame) -> DataFrame:
             length = np.linalg.norm(found, axis=1)
             found[length < 1e-9] = np.eye(1, vectors.shape[1])
             found /= np.where(length < 1e-9, 1, length)[:, None]
-            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(list(found.astype(np.float32)), pa.list_(pa.float32()))],
-                                             ["item_id", "embedding"])
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(list(found.astype(np.float32)), pa.list_(pa.float32())),
+                                              *map(batch.column, kept)], ["item_id", "embedding", *kept])
 
-    return _features(corpus).mapInArrow(run, "item_id long, embedding array<float>")
+    schema = ["item_id long", "embedding array<float>", *(f"`{name}` {corpus.schema[name].dataType.simpleString()}" for name in kept)]
+    return _features(corpus, *kept).mapInArrow(run, ", ".join(schema))
 
 
 def category_hits(known: DataFrame, unseen: DataFrame) -> DataFrame:

@@ -34,3 +34,11 @@ def test_unseen_listings_lie_near_their_category(spark, sf01):
     report = similarity.text_encoder_report(spark, sf01).first()
     categories = similarity.recommendation_corpus(spark, sf01).where("category is not null").select("category").distinct().count()
     assert report.nearest_own / report.listings > 1.2 / categories
+
+
+def test_vectors_do_not_join_their_categories(spark, sf01):
+    plan = similarity.text_encoder_report(spark, sf01)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    above = [line for line in plan.splitlines() if "Join" in line or "MapInArrow" in line]
+    joins = next(i for i, line in enumerate(above) if "MapInArrow" in line)
+    assert joins == 1  # with the means of the categories, whose number is fixed
+    assert "SortMergeJoin" in above[joins + 1]
