@@ -252,6 +252,26 @@ def search_trie(sets: Sets, roots: np.ndarray, levels: list[Level], queries: np.
     return pairs[0], pairs[1]
 
 
+def joining(one: np.ndarray, other: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Places of pairs that join the same groups as all pairs do, each of them two groups that were apart.
+
+    ``root`` has for each group the one it has joined, itself at first, and is brought up to date.
+    """
+    chosen = [np.zeros(0, np.int64)]
+    places = np.arange(len(one))
+    while True:
+        a, b = root[one[places]], root[other[places]]
+        apart = a != b
+        places, low, high = places[apart], np.minimum(a, b)[apart], np.maximum(a, b)[apart]
+        if not len(places):
+            return np.concatenate(chosen)
+        high, first = np.unique(high, return_index=True)  # each joins one below it, so no circle can close
+        chosen.append(places[first])
+        root[high] = low[first]
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _whole_cells(batches):
     """Tables of rows in cell order that never part a cell."""
     held: list[pa.RecordBatch] = []
@@ -279,7 +299,8 @@ def _alike(atoms: DataFrame, percent: int, hubs: bool, known: bool = False) -> D
     ``atoms`` has columns group and asks. With ``hubs``, each set of an atom is only
     compared with one of them, that with most in common with all others: edited
     copies lie around the text they were made from. With ``known``, only so many
-    pairs come out that each set with a partner is in one of them.
+    pairs come out that each set with a partner is in one of them, otherwise only
+    so many that they join the same groups as all pairs do.
     """
     # Two sets are compared where their first common atom is. Each place needs only the atoms from there on,
     # and no set is sent where too few of its n-grams are left.
@@ -317,12 +338,17 @@ def _alike(atoms: DataFrame, percent: int, hubs: bool, known: bool = False) -> D
             sets = Sets.of(table)
             roots, levels = build_trie(sets)
             asking = np.flatnonzero(sets.asks)
+            names, group = np.unique(sets.group, return_inverse=True)
+            joined, seen = np.arange(len(names)), np.zeros(len(group), bool)
             for start in range(0, len(asking), QUERIES):
                 one, other = search_trie(sets, roots, levels, asking[start:start + QUERIES], percent)
-                if known:
-                    first = np.union1d(*(np.unique(side, return_index=True)[1] for side in (one, other)))
-                else:  # one link to each other group joins them as well as all do
-                    first = np.unique(np.stack([one, sets.group[other]]), axis=1, return_index=True)[1]
+                if known:  # a pair for each set that had none
+                    fresh = [np.unique(side, return_index=True) for side in (one, other)]
+                    first = np.union1d(*(place[~seen[found]] for found, place in fresh))
+                    seen[one], seen[other] = True, True
+                else:  # sets of groups that have joined need no comparing
+                    first = joining(group[one], group[other], joined)
+                    sets = sets._replace(group=names[joined[group]])
                 yield _pairs(sets.node[one[first]], sets.node[other[first]])
 
     paths = (atoms.groupBy("node", "n", "last", "spare", "group", "asks")

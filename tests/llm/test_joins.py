@@ -73,6 +73,19 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
     assert len({group for _, _, group in got}) < len(texts) - 20
 
 
+def test_near_copies_join_by_few_pairs(spark, monkeypatch):
+    groups = np.arange(60)
+    one, other = np.nonzero((groups[:, None] % 2 == groups % 2) & (groups[:, None] != groups))  # all pairs of two halves
+    root = groups.copy()
+    chosen = jaccard.joining(one, other, root)
+    assert len(chosen) == 58 and root.tolist() == (groups % 2).tolist()
+    assert len(jaccard.joining(one, other, root)) == 0
+
+    monkeypatch.setattr(jaccard, "QUERIES", 3)  # groups that joined for some queries are left out for the next
+    texts = _variants(8)
+    assert sorted(tuple(r) for r in jaccard.similar_documents(_documents(spark, texts)).collect()) == _groups(texts)
+
+
 def test_similar_documents_of_nothing(spark):
     assert jaccard.similar_documents(_documents(spark, ["a"]).where("doc_id < 0")).count() == 0
 
