@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.llm.common import brief_shuffles, staged
+from souk.llm.common import staged
 from souk.llm.components import components
+from souk.session import brief_shuffles
 
 WORDS, PERCENT = 5, 80
 #: A trie holds about this many sets; larger groups are cut up, and each two parts meet.

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from souk.llm import trees
-from souk.llm.common import brief_shuffles, held_out, labelled_documents, staged, whole_text
+from souk.llm.common import held_out, labelled_documents, staged, whole_text
+from souk.session import brief_shuffles
 
 TREES, DEPTH = 15, 3
 #: Stems are this many characters long.
