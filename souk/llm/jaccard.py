@@ -17,6 +17,7 @@ are looked for after that.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,10 @@ WORDS, PERCENT = 5, 80
 BLOCK = 4096
 #: Sets looked for in a trie at a time.
 QUERIES = 1024
+#: Parts in which n-grams are shuffled.
+PARTS = 2
+#: Texts whose whole sets a worker holds at a time.
+TEXTS = 64
 #: Words whose hashes a worker remembers.
 MOST_WORDS = 1 << 20
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -127,11 +132,16 @@ def _atoms(sets: DataFrame) -> DataFrame:
     ``sets`` has node, n and grams, the known n-grams of the set in ascending order.
     """
     # Only the n-gram and its set travel with each n-gram; what is known of the set joins its few atoms.
+    def weigh(grams: DataFrame) -> DataFrame:
+        signature = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"))
+                     .where("holders > 1").select("gram", (F.shiftleft(F.least("holders", F.lit((1 << 19) - 1)), 44)
+                                                           + F.xxhash64("holders", "who").bitwiseAND((1 << 44) - 1)).alias("atom")))
+        return grams.join(signature, "gram").groupBy("node", "atom").agg(F.count("*").cast("int").alias("weight"))
+
     grams = sets.select("node", F.explode("grams").alias("gram"))
-    signature = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"))
-                 .where("holders > 1").select("gram", (F.shiftleft(F.least("holders", F.lit((1 << 19) - 1)), 44)
-                                                       + F.xxhash64("holders", "who").bitwiseAND((1 << 44) - 1)).alias("atom")))
-    weights = grams.join(signature, "gram").groupBy("node", "atom").agg(F.count("*").cast("int").alias("weight"))
+    # A part of the n-grams at a time: only its shuffles are on disk.
+    parts = [staged(weigh(grams.where(F.pmod("gram", F.lit(PARTS)) == part)), "weights") for part in range(PARTS)]
+    weights = reduce(DataFrame.union, parts).groupBy("node", "atom").agg(F.sum("weight").cast("int").alias("weight"))
     about = sets.select("node", "n", F.element_at("grams", -1).alias("last"), (F.col("n") - F.size("grams")).alias("spare"))
     return about.join(weights, "node")
 
@@ -297,9 +307,9 @@ def _pairs(a, b) -> pa.RecordBatch:
 def _alike(atoms: DataFrame, percent: int, hubs: bool, known: bool = False) -> DataFrame:
     """Pairs (a, b) of sets in different groups that can be alike enough; a is one that asks.
 
-    ``atoms`` has columns group and asks. With ``hubs``, each set of an atom is only
-    compared with one of them, that with most in common with all others: edited
-    copies lie around the text they were made from. With ``known``, only so many
+    ``atoms`` has columns group and asks. With ``hubs``, each set is only compared
+    with one. The hub of an atom is that of its sets with most in common with all
+    others: edited copies lie around the text they were made from. With ``known``, only so many
     pairs come out that each set with a partner is in one of them, otherwise only
     so many that they join the same groups as all pairs do.
     """
@@ -308,19 +318,26 @@ def _alike(atoms: DataFrame, percent: int, hubs: bool, known: bool = False) -> D
     onwards, upto = Window.partitionBy("node").orderBy(F.desc("atom")), Window.partitionBy("node").orderBy("atom")
     steps = (atoms.withColumn("place", F.row_number().over(upto)).withColumn("left", F.sum("weight").over(onwards))
              .where((F.col("spare") > 0) | (100 * F.col("left") >= percent * F.col("n"))))
-    central = atoms.groupBy("node", "n").agg(F.sum(F.shiftright("atom", 44) * F.col("weight")).alias("common"))
-    mixed = (steps.join(central.select("node", (F.col("common") / F.col("n")).alias("central")), "node").groupBy("atom")
-             .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("asks").alias("asked"),
-                  F.max(F.struct("central", "node")).alias("hub"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-             .where("low != high and asked").select("atom", "blocks", F.col("hub.node").alias("hub")))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    rows = (steps.select("node", "atom", "place").join(mixed, "atom")
-            .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("later", F.col("node") != F.col("hub")))
+    mixed = [F.min("group").alias("low"), F.max("group").alias("high"), F.max("asks").alias("asked")]
+    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
     if hubs:
-        rows = rows.withColumn("part", F.explode(F.when(F.col("later"), F.array("own")).otherwise(every)))
-        cell = F.xxhash64("atom", "part")
+        central = (atoms.groupBy("node", "n").agg(F.sum(F.shiftright("atom", 44) * F.col("weight")).alias("common"))
+                   .select("node", (F.col("common") / F.col("n")).alias("central")))
+        hub = (steps.join(central, "node").groupBy("atom").agg(*mixed, F.max(F.struct("central", "node", "n")).alias("hub"))
+               .where("low != high and asked").select("atom", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")))
+        # A set meets only the hub that it has most in common with, once and with all their atoms.
+        met = (steps.select("node", "n", "atom", "weight").join(hub, "atom").where("node != hub")
+               .where(100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
+               .groupBy("node", "hub").agg(F.sum("weight").alias("common")).groupBy("node").agg(F.max_by("hub", F.struct("common", "hub")).alias("hub")))
+        parts = met.groupBy("hub").agg(blocks)
+        rows = (met.join(parts, "hub").select("hub", "node", own.alias("part"), F.lit(True).alias("later"))
+                .union(parts.select("hub", F.col("hub").alias("node"), F.explode(every), F.lit(False))).withColumn("place", F.lit(1)))
+        cell = F.xxhash64("hub", "part")
     else:
-        rows = rows.withColumn("part", F.explode(every))
+        shared = steps.groupBy("atom").agg(*mixed, blocks).where("low != high and asked").select("atom", "blocks")
+        rows = (steps.select("node", "atom", "place").join(shared, "atom").withColumn("own", own).withColumn("later", F.lit(True))
+                .withColumn("part", F.explode(every)))
         cell = F.xxhash64("atom", F.least("own", "part"), F.greatest("own", "part"))
 
     def with_hub(batches):
@@ -369,11 +386,14 @@ def _ends(pairs: DataFrame) -> DataFrame:
 def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
     """(node, n, grams) of (node, text)."""
     def run(batches):
-        for batch in batches:
-            for node, text in zip(batch.column("node"), batch.column("text").cast(pa.binary())):
-                grams = shingles(text.as_buffer().to_pybytes(), words)
-                yield pa.RecordBatch.from_arrays([pa.array([node.as_py()]), pa.array([len(grams)]), pa.array([grams])],
-                                                 ["node", "n", "grams"])
+        for whole in batches:
+            for start in range(0, len(whole), TEXTS):
+                batch = whole.slice(start, TEXTS)
+                sets = [shingles(text.as_buffer().to_pybytes(), words) for text in batch.column("text").cast(pa.binary())]
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node"), pa.array(np.diff(ends).astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
+                    ["node", "n", "grams"])
 
     return texts.select("node", "text").mapInArrow(run, "node long, n long, grams array<long>")
 
@@ -399,8 +419,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         asking = alone(atoms).drop("asks").join(near.withColumn("known", F.lit(True)), "node", "left").withColumn("asks", F.col("known").isNull()).drop("known")
         near = near.union(staged(_ends(_alike(asking, percent, False, known=True)), "near")).distinct()
         chosen = staged(near.join(nodes.select("node", "key"), "node"), "chosen")
-        # The whole sets of those few decide.
-        texts = docs.select(_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["node"])
+        # The whole sets of those few decide. Each has one text, so rows that repeat it go where the join left them.
+        texts = docs.select(_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["key"])
         atoms = alone(staged(_atoms(staged(_whole_sets(texts, words), "whole")), "atoms"))
         links = staged(_alike(atoms, percent, True), "linked")
         joined = atoms.join(components(links), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")

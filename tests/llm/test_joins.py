@@ -11,6 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from souk.llm import alignment, jaccard, lexical
 
@@ -86,6 +87,13 @@ def test_near_copies_join_by_few_pairs(spark, monkeypatch):
     assert sorted(tuple(r) for r in jaccard.similar_documents(_documents(spark, texts)).collect()) == _groups(texts)
 
 
+def test_a_set_meets_one_hub(spark):
+    texts = spark.createDataFrame(list(enumerate(_variants(8))), "node long, text string").dropDuplicates(["text"])
+    atoms = jaccard._atoms(jaccard._whole_sets(texts, 5)).withColumn("group", F.col("node")).withColumn("asks", F.lit(True))
+    found = [r.a for r in jaccard._alike(atoms, 80, True).collect()]
+    assert len(found) == len(set(found)) == 13  # however many places two copies have in common
+
+
 def test_similar_documents_of_nothing(spark):
     assert jaccard.similar_documents(_documents(spark, ["a"]).where("doc_id < 0")).count() == 0
 
